@@ -8,6 +8,7 @@ batches on the executors, and everything after it is built-in Spark.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -15,6 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
+# Ship this module's code with the functions that run on executors, so Python workers
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class _AnchorCollector(HTMLParser):
     """Collects the href of every <a> start tag, in document order."""

@@ -9,6 +9,7 @@ many transfers run at once.
 
 from __future__ import annotations
 
+import sys
 import os
 import urllib.request
 import uuid
@@ -18,6 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
+# Ship this module's code with the functions that run on executors, so Python workers
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCH_STATUS = T.StructType([
     T.StructField("target", T.StringType(), True),
     T.StructField("href", T.StringType(), True),
