@@ -101,3 +101,26 @@ def top_words_normalised(spark: SparkSession, root: str) -> DataFrame:
     areas = (rows.where(F.col("listing_id").isNotNull()).groupBy("listing_id")
              .agg(F.min("location").alias("area")))
     return W.top_words_normalised(rows, areas)
+
+
+def reviewer_listing_components(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlens.operators.graph import connected_listings
+    rows = latest(spark, root).where(F.col("listing_id").isNotNull() & F.col("reviewer_id").isNotNull())
+    return connected_listings(rows.select("reviewer_id", "listing_id"))
+
+
+def word_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlens.operators.cooccurrence import word_cooccurrence as pairs
+    return pairs(latest(spark, root))
+
+
+def similar_listings(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlens.operators.similarity import similar_listings as exact
+    from reviewlens.plans.reviews import word_counts
+    return exact(word_counts(spark, root))
+
+
+def similar_listings_approx(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlens.operators.similarity import similar_listings_approx as approx
+    from reviewlens.plans.reviews import word_counts
+    return approx(word_counts(spark, root))
