@@ -124,3 +124,23 @@ def similar_listings_approx(spark: SparkSession, root: str) -> DataFrame:
     from reviewlens.operators.similarity import similar_listings_approx as approx
     from reviewlens.plans.reviews import word_counts
     return approx(word_counts(spark, root))
+
+
+def listing_topics(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlens.operators.models import listing_topics as topics
+    from reviewlens.plans.reviews import word_counts
+    return topics(word_counts(spark, root))
+
+
+def listing_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from reviewlens.operators.models import listing_clusters as clusters
+    from reviewlens.plans.reviews import word_counts
+    return clusters(word_counts(spark, root))
+
+
+def word_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Word2Vec over each review's lower-cased Unicode words (one sentence per review)."""
+    from reviewlens.functions.text import unicode_words
+    from reviewlens.operators.models import word_embeddings as embed
+    sentences = latest(spark, root).select(unicode_words(F.col("comments")).alias("words"))
+    return embed(sentences.where(F.size("words") > 0))
