@@ -184,3 +184,21 @@ SELECT file_path, any_value(month) AS snapshot_month,
        left(any_value(fname), length(any_value(fname)) - 15) AS location, count(*) AS n_lines
 FROM review_file_lines WHERE month IN (SELECT month FROM months) GROUP BY file_path
 """
+
+# Row counts of the three stages: all clean rows, the default summary and the event table.
+CHECK_NON_EMPTY_SQL = r"""
+WITH """ + CLEAN_REVIEWS_CTE.strip() + r""",
+summary_rows AS (
+  SELECT DISTINCT listing_id FROM (
+    SELECT listing_id,
+           unnest(string_split(regexp_replace(comments, '[^a-zA-Z0-9 -]', '', 'g'), ' ')) AS word
+    FROM clean_reviews WHERE listing_id IS NOT NULL AND comments IS NOT NULL)
+  WHERE word <> ''
+),
+stages AS (
+  SELECT 'clean_reviews' AS stage, (SELECT count(*) FROM clean_reviews) AS n_rows
+  UNION ALL SELECT 'word_summary', (SELECT count(*) FROM summary_rows)
+  UNION ALL SELECT 'events', (SELECT count(*) FROM market_csv_lines) + (SELECT count(*) FROM market_json_lines)
+)
+SELECT stage, n_rows, n_rows > 0 AS ok FROM stages
+"""
