@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import acquire as A
 from reviewlens.sources import tables
-from reviewlens.sources.fetch import fetch_manifest
+from reviewlens.session import work_dir
+from reviewlens.sources.fetch import fetch_and_record
 
 
 def links(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +58,7 @@ def acquire_datasets(spark: SparkSession, root: str, landing_root: str | None =
     pending = A.pending_downloads(manifest(spark, root), tables.landed_files(spark, root))
     if landing_root is None:
         return pending
-    return fetch_manifest(pending, landing_root, opener=opener)
+    return fetch_and_record(pending, landing_root, work_dir(spark, "fetch_status"), opener)
 
 
 def acquire_datasets_flat(spark: SparkSession, root: str, landing_root: str | None = None,
@@ -72,4 +73,4 @@ def acquire_datasets_flat(spark: SparkSession, root: str, landing_root: str | No
     if landing_root is None:
         return rows
     ordered = rows.repartition("target").sortWithinPartitions("target", "page_id", "pos")
-    return fetch_manifest(ordered, landing_root, opener=opener)
+    return fetch_and_record(ordered, landing_root, work_dir(spark, "fetch_status"), opener)

@@ -87,6 +87,17 @@ def fetch_manifest(rows: DataFrame, root: str, opener: Opener | None = None,
     return src.mapInPandas(run, FETCH_STATUS)
 
 
+def fetch_and_record(rows: DataFrame, root: str, status_path: str, opener: Opener | None = None,
+                     parallelism: int | None = None) -> DataFrame:
+    """Fetch all rows once, store the status table at ``status_path`` and return it.
+
+    Storing the status is the single action that runs the transfers, so every row is fetched
+    exactly once per run however the status is queried afterwards.
+    """
+    fetch_manifest(rows, root, opener, parallelism).write.mode("overwrite").parquet(status_path)
+    return rows.sparkSession.read.schema(FETCH_STATUS).parquet(status_path)
+
+
 def copy_tree_listing(root: str) -> list[tuple[str, int]]:
     """(relative path, size) of every file under a local landing root; for small checks."""
     local = _local_root(root)
