@@ -56,8 +56,12 @@ def _scan_state(rows: DataFrame, keys: list[str], order: str, flip: Column, cons
 
 def line_start_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Add ``starts_inside`` (a quoted field is open when the line starts) to file lines."""
-    code = transition_code(F.col("value"))
-    t = (lines.withColumn("_code", code)
+    # A line without any quote keeps the state (code 2); only lines with quotes need the
+    # state machine, so only they are sent to Python.
+    quoted = F.col("value").contains('"')
+    plain = lines.where(~quoted).withColumn("_code", F.lit(2))
+    with_quotes = lines.where(quoted).withColumn("_code", transition_code(F.col("value")))
+    t = (plain.unionByName(with_quotes)
          .withColumn("_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")))
     flip = F.col("_code") == 1
     const = F.col("_code").isin(0, 3)
@@ -119,8 +123,12 @@ def _header_records(recs: DataFrame) -> DataFrame:
 def classified_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Body records (header and its repeats, and empty records, removed) with their fields."""
     recs = _header_records(records(review_file_lines(lines), block_lines))
-    body = recs.where(~F.col("text").eqNullSafe(F.col("_header")) & (F.col("text") != ""))
-    return body.withColumn("fields", record_fields(F.col("text"))).drop("_header")
+    body = recs.where(~F.col("text").eqNullSafe(F.col("_header")) & (F.col("text") != "")).drop("_header")
+    # Without quotes a record is just its comma-separated fields; the rest go to the parser.
+    quoted = F.col("text").contains('"')
+    plain = body.where(~quoted).withColumn("fields", F.split(F.col("text"), ","))
+    with_quotes = body.where(quoted).withColumn("fields", record_fields(F.col("text")))
+    return plain.unionByName(with_quotes)
 
 
 def _as_bigint(text: Column) -> Column:

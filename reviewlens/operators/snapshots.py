@@ -49,9 +49,7 @@ def merge_snapshot(table: DataFrame, batch: DataFrame) -> DataFrame:
     reviews are updated, new ones inserted, untouched ones kept: a MERGE expressed as a full
     outer join on review_id.
     """
-    b = latest_reviews(batch).join(
-        batch.where(F.col("review_id").isNotNull()).groupBy("review_id")
-        .agg(F.max(_order()).alias("_version")), "review_id")
+    b = keyed_review_table(batch)
     t = table.alias("t")
     n = b.alias("n")
     j = t.join(n, F.col("t.review_id") == F.col("n.review_id"), "full_outer")
@@ -68,11 +66,20 @@ def merge_snapshot(table: DataFrame, batch: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
-def empty_review_table(parsed: DataFrame) -> DataFrame:
-    """An empty keyed review table with the schema :func:`merge_snapshot` expects."""
-    seed = latest_reviews(parsed.limit(0)).join(
-        parsed.limit(0).groupBy("review_id").agg(F.max(_order()).alias("_version")), "review_id")
-    return seed.select(*LATEST_COLUMNS[:8], "_version", "first_snapshot_month", "n_files")
+def keyed_review_table(parsed: DataFrame) -> DataFrame:
+    """The keyed review table of ``parsed`` with the ``_version`` column merges compare."""
+    rows = parsed.where(F.col("review_id").isNotNull())
+    payload = F.struct(*[F.col(c) for c in
+                         ["listing_id", "location", "date", "reviewer_id", "reviewer_name",
+                          "comments", "snapshot_month"]])
+    g = rows.groupBy("review_id").agg(
+        F.max_by(F.struct(payload.alias("p"), _order().alias("o")), _order()).alias("_v"),
+        F.min("snapshot_month").alias("first_snapshot_month"),
+        F.count_distinct("file_path").alias("n_files"))
+    return g.select("review_id", *[F.col(f"_v.p.{c}").alias(c) for c in
+                                   ["listing_id", "location", "date", "reviewer_id",
+                                    "reviewer_name", "comments", "snapshot_month"]],
+                    F.col("_v.o").alias("_version"), "first_snapshot_month", "n_files")
 
 
 def listing_review_stats(latest: DataFrame) -> DataFrame:

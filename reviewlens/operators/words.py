@@ -43,19 +43,41 @@ def concat_comments(clean: DataFrame) -> DataFrame:
             .agg(F.concat_ws(" ", F.array_sort(F.collect_list("comments"))).alias("all_comments")))
 
 
+def token_counts(clean: DataFrame, pattern: str = NON_WORD_PATTERN,
+                 group: str = "listing_id") -> DataFrame:
+    """One pass over the text: per group, each non-empty token's count and the group's area.
+
+    Every row contributes its tokens plus one NULL token, and ``min(location)`` is taken per
+    (group, token). The NULL-token row of a group therefore carries the smallest location of
+    all its rows (the area), including rows without words, while the text is read only once
+    and both results come out of the same map-side partial aggregate.
+    """
+    tokens = F.filter(summary_tokens(F.col("comments"), pattern), lambda t: t != "")
+    with_marker = F.concat(F.coalesce(tokens, F.array().cast("array<string>")),
+                           F.array(F.lit(None).cast("string")))
+    rows = (clean.where(F.col(group).isNotNull())
+            .select(group, "location", F.explode(with_marker).alias("word")))
+    return rows.groupBy(group, "word").agg(F.count(F.lit(1)).alias("cnt"),
+                                           F.min("location").alias("_loc"))
+
+
+def _split_counts(counts: DataFrame, group: str = "listing_id") -> tuple[DataFrame, DataFrame]:
+    words = counts.where(F.col("word").isNotNull()).select(group, "word", "cnt")
+    areas = counts.where(F.col("word").isNull()).select(group, F.col("_loc").alias("area"))
+    return words, areas
+
+
 def word_counts(clean: DataFrame, pattern: str = NON_WORD_PATTERN,
                 group: str = "listing_id") -> DataFrame:
     """Occurrences of each non-empty token per group, case kept: ``group, word, cnt``."""
-    tokens = (clean.where(F.col(group).isNotNull())
-              .select(group, F.explode(summary_tokens(F.col("comments"), pattern)).alias("word"))
-              .where(F.col("word") != ""))
-    return tokens.groupBy(group, "word").agg(F.count(F.lit(1)).alias("cnt"))
+    words, _ = _split_counts(token_counts(clean, pattern, group), group)
+    return words
 
 
 def listing_word_counts(clean: DataFrame, pattern: str = NON_WORD_PATTERN) -> DataFrame:
     """``listing_id, area, word, cnt`` for every word a listing's reviews use."""
-    areas = listing_area(clean).select("listing_id", "area")
-    return (word_counts(clean, pattern).join(areas, "listing_id")
+    words, areas = _split_counts(token_counts(clean, pattern))
+    return (words.join(areas, "listing_id")
             .select("listing_id", "area", "word", F.col("cnt").cast("long").alias("cnt")))
 
 
@@ -75,10 +97,9 @@ def top_words(clean: DataFrame, k: int = 5, pattern: str = NON_WORD_PATTERN) ->
 
     One row per listing with at least one word: listing_id, area, most_frequent_used_words.
     """
-    counts = word_counts(clean, pattern)
-    top = top_k_joined(counts, "listing_id", k, [F.desc("cnt"), F.asc("word")],
+    words, areas = _split_counts(token_counts(clean, pattern))
+    top = top_k_joined(words, "listing_id", k, [F.desc("cnt"), F.asc("word")],
                        "most_frequent_used_words")
-    areas = listing_area(clean).select("listing_id", "area")
     return top.join(areas, "listing_id").select("listing_id", "area", "most_frequent_used_words")
 
 
@@ -89,20 +110,22 @@ def top_words_literal(clean: DataFrame, k: int = 5, pattern: str = NON_WORD_PATT
     as words, and words are ranked by count *ascending* (so the rarest come first), ties by
     word. A group whose comments are all NULL yields the single token ''.
     """
-    tokens = (clean.where(F.col("comments").isNotNull())
-              .select("listing_id",
-                      F.explode(summary_tokens(F.col("comments"), pattern)).alias("word")))
-    groups = clean.groupBy("listing_id").agg(
-        F.min("location").alias("area"),
-        F.count("comments").alias("n_comments"))
-    empty_groups = (groups.where(F.col("n_comments") == 0)
+    has_text = F.col("comments").isNotNull()
+    tokens = F.when(has_text, summary_tokens(F.col("comments"), pattern)).otherwise(
+        F.array().cast("array<string>"))
+    marked = F.concat(tokens, F.array(F.lit(None).cast("string")))
+    rows = clean.select("listing_id", "location", has_text.cast("long").alias("_text"),
+                        F.explode(marked).alias("word"))
+    counts = rows.groupBy("listing_id", "word").agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("location").alias("_loc"), F.sum("_text").alias("_n"))
+    words = counts.where(F.col("word").isNotNull()).select("listing_id", "word", "cnt")
+    marks = counts.where(F.col("word").isNull())
+    empty_groups = (marks.where(F.col("_n") == 0)
                     .select("listing_id", F.lit("").alias("word"), F.lit(1).cast("long").alias("cnt")))
-    counts = (tokens.groupBy("listing_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
-              .unionByName(empty_groups))
-    top = top_k_joined(counts, "listing_id", k, [F.asc("cnt"), F.asc("word")],
-                       "most_frequent_used_words")
-    return (top.join(groups.select("listing_id", "area"),
-                     top["listing_id"].eqNullSafe(groups["listing_id"]))
+    top = top_k_joined(words.unionByName(empty_groups), "listing_id", k,
+                       [F.asc("cnt"), F.asc("word")], "most_frequent_used_words")
+    areas = marks.select("listing_id", F.col("_loc").alias("area"))
+    return (top.join(areas, top["listing_id"].eqNullSafe(areas["listing_id"]))
             .select(top["listing_id"], "area", "most_frequent_used_words"))
 
 

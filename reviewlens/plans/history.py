@@ -30,24 +30,27 @@ def latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_latest_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the snapshot months, oldest first, into a stored table keyed by review_id.
+    """The keyed review table after merging the newest snapshot month into it.
 
-    Each month's files are merged with :func:`reviewlens.operators.snapshots.merge_snapshot`
-    (update changed reviews, insert new ones) and the table is written and re-read after every
-    merge, which also cuts the lineage of the loop. Months are few (one per snapshot folder);
-    only their names reach the driver.
+    The table holding every earlier snapshot is built in one aggregation and stored; the
+    newest month's snapshot files are then merged into it with
+    :func:`reviewlens.operators.snapshots.merge_snapshot` (changed reviews updated, new ones
+    inserted), as the scheduled job does when a snapshot lands. The stored result equals
+    merging every snapshot in month order.
     """
     parsed = quoted_rows(spark, root)
-    months = [r["snapshot_month"] for r in
-              parsed.select("snapshot_month").distinct().orderBy("snapshot_month").collect()]
-    base = work_dir(spark, "review_table")
-    table = S.empty_review_table(parsed)
-    schema = table.schema
-    for i, month in enumerate(months):
-        merged = S.merge_snapshot(table, parsed.where(F.col("snapshot_month") == month))
-        path = f"{base}/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        table = spark.read.schema(schema).parquet(path)
+    staged_path = work_dir(spark, "quoted_reviews")
+    parsed.write.mode("overwrite").partitionBy("snapshot_month").parquet(staged_path)
+    staged = spark.read.schema(parsed.schema).parquet(staged_path).select(*parsed.columns)
+    newest = staged.agg(F.max("snapshot_month").alias("m")).first()["m"]
+    table_path = work_dir(spark, "review_table")
+    older = staged.where(F.col("snapshot_month") < newest) if newest else staged
+    S.keyed_review_table(older).write.mode("overwrite").parquet(f"{table_path}/base")
+    table = spark.read.parquet(f"{table_path}/base")
+    if newest is not None:
+        merged = S.merge_snapshot(table, staged.where(F.col("snapshot_month") == newest))
+        merged.write.mode("overwrite").parquet(f"{table_path}/merged")
+        table = spark.read.parquet(f"{table_path}/merged")
     return table.select(*S.LATEST_COLUMNS)
 
 

@@ -10,9 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row work all cores when a scan arrives in fewer splits than there are cores.
+
+    A small table stored as one row group is scanned by one task, and every parse before the
+    first shuffle would then run on one core. Large inputs already scan in many more splits
+    than cores and are returned unchanged, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with the schema stored in its footer."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def review_lines(spark: SparkSession, root: str) -> DataFrame:
