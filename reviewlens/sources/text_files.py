@@ -9,6 +9,10 @@ numbers them without any shuffle. Plain text files can be split between tasks, w
 make per-file numbering ambiguous; such splits are detected and rejected, so results are
 either right or the job fails loudly (raise ``spark.sql.files.maxPartitionBytes`` above the
 largest plain file to read them).
+
+Spark's line reader drops a UTF-8 byte-order mark at the very start of a file, so a header
+written with one reads the same as one without; header removal compares each file with its
+own line 1 and is unaffected.
 """
 
 from __future__ import annotations
