@@ -170,3 +170,19 @@ def distinctive_words(listing_counts: DataFrame, k: int = 5) -> DataFrame:
             .select("listing_id", "area",
                     F.array_join(F.transform("_r", lambda x: x["word"]), ",").alias("words"),
                     F.col("_r")[0]["score"].alias("top_score")))
+
+
+def top_word_counts_by_location(clean: DataFrame, k: int = 10,
+                                pattern: str = NON_WORD_PATTERN) -> DataFrame:
+    """Each location's ``k`` most used words with their counts and rank, in one pass.
+
+    Counts come from a map-side partial aggregate of (location, word), so each task sends at
+    most one row per distinct word and location; they are exact, which satisfies any
+    additive error bound on the estimate, and the ranking keeps ``k`` rows per location.
+    """
+    rows = clean.where(F.col("location") != "NONE")
+    counts = word_counts(rows, pattern, group="location")
+    w = Window.partitionBy("location").orderBy(F.desc("cnt"), F.asc("word"))
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("location", "word", F.col("cnt").cast("long").alias("est_count"),
+                         F.col("rank").cast("int"))

@@ -162,3 +162,7 @@ def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
         one = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows")
         counted = one if counted is None else counted.unionByName(one)
     return counted.withColumn("ok", F.col("n_rows") > 0)
+
+
+def approx_top_words_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return W.top_word_counts_by_location(all_clean_reviews(spark, root))

@@ -202,3 +202,14 @@ stages AS (
 )
 SELECT stage, n_rows, n_rows > 0 AS ok FROM stages
 """
+
+# Ten most used words per location with exact counts and rank.
+TOP_WORD_COUNTS_BY_LOCATION_SQL = "WITH " + CLEAN_REVIEWS_CTE + r""",
+tokens AS (SELECT location,
+                  unnest(string_split(regexp_replace(comments, '[^a-zA-Z0-9 -]', '', 'g'), ' ')) AS word
+           FROM clean_reviews WHERE location <> 'NONE' AND comments IS NOT NULL),
+ranked AS (SELECT location, word, count(*) AS est_count,
+                  row_number() OVER (PARTITION BY location ORDER BY count(*) DESC, word) AS rank
+           FROM tokens WHERE word <> '' GROUP BY location, word)
+SELECT location, word, est_count, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10
+"""
