@@ -44,40 +44,36 @@ def concat_comments(clean: DataFrame) -> DataFrame:
 
 
 def token_counts(clean: DataFrame, pattern: str = NON_WORD_PATTERN,
-                 group: str = "listing_id") -> DataFrame:
-    """One pass over the text: per group, each non-empty token's count and the group's area.
+                 group: str = "listing_id", marker: bool = False) -> DataFrame:
+    """Per group, each non-empty token's count (``group, word, cnt, _loc``), in one pass.
 
-    Every row contributes its tokens plus one NULL token, and ``min(location)`` is taken per
-    (group, token). The NULL-token row of a group therefore carries the smallest location of
-    all its rows (the area), including rows without words, while the text is read only once
-    and both results come out of the same map-side partial aggregate.
+    With ``marker`` every row also contributes one NULL token, and ``_loc`` is the smallest
+    location per (group, token): the NULL-token row of a group therefore carries the smallest
+    location of all its rows, including rows without words.
     """
     tokens = F.filter(summary_tokens(F.col("comments"), pattern), lambda t: t != "")
-    with_marker = F.concat(F.coalesce(tokens, F.array().cast("array<string>")),
-                           F.array(F.lit(None).cast("string")))
+    words = F.coalesce(tokens, F.array().cast("array<string>"))
+    if marker:
+        words = F.concat(words, F.array(F.lit(None).cast("string")))
     rows = (clean.where(F.col(group).isNotNull())
-            .select(group, "location", F.explode(with_marker).alias("word")))
+            .select(group, "location", F.explode(words).alias("word")))
     return rows.groupBy(group, "word").agg(F.count(F.lit(1)).alias("cnt"),
                                            F.min("location").alias("_loc"))
 
 
-def _split_counts(counts: DataFrame, group: str = "listing_id") -> tuple[DataFrame, DataFrame]:
-    words = counts.where(F.col("word").isNotNull()).select(group, "word", "cnt")
-    areas = counts.where(F.col("word").isNull()).select(group, F.col("_loc").alias("area"))
-    return words, areas
-
-
 def word_counts(clean: DataFrame, pattern: str = NON_WORD_PATTERN,
                 group: str = "listing_id") -> DataFrame:
     """Occurrences of each non-empty token per group, case kept: ``group, word, cnt``."""
-    words, _ = _split_counts(token_counts(clean, pattern, group), group)
-    return words
+    return token_counts(clean, pattern, group).select(group, "word", "cnt")
 
 
 def listing_word_counts(clean: DataFrame, pattern: str = NON_WORD_PATTERN) -> DataFrame:
-    """``listing_id, area, word, cnt`` for every word a listing's reviews use."""
-    words, areas = _split_counts(token_counts(clean, pattern))
-    return (words.join(areas, "listing_id")
+    """``listing_id, area, word, cnt`` for every word a listing's reviews use.
+
+    The area comes from an aggregate of (listing_id, location) that never touches the text.
+    """
+    areas = listing_area(clean).select("listing_id", "area")
+    return (word_counts(clean, pattern).join(areas, "listing_id")
             .select("listing_id", "area", "word", F.col("cnt").cast("long").alias("cnt")))
 
 
@@ -92,15 +88,32 @@ def top_k_joined(counts: DataFrame, group: str | list[str], k: int, order: list[
             .select(*keys, F.array_join(F.transform("_ranked", lambda x: x[word]), ",").alias(out)))
 
 
+def _ranked_with_area(counts: DataFrame, k: int, order: list[Column]) -> DataFrame:
+    """Rank each listing's words, keeping its NULL marker row first; collect the top ``k``.
+
+    The marker sorts before every word, so ``row_number() <= k + 1`` keeps it through the
+    partial and final group limits, and the final per-listing aggregate reads the area from
+    it: one pass over the text, one exchange for the counts and one for the ranking.
+    """
+    w = Window.partitionBy("listing_id").orderBy(F.col("word").isNull().desc(), *order)
+    ranked = counts.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k + 1)
+    g = ranked.groupBy("listing_id").agg(
+        F.max(F.when(F.col("word").isNull(), F.col("_loc"))).alias("area"),
+        F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(),
+                                           F.struct("rn", "word")))).alias("_ranked"))
+    return g.select("listing_id", "area",
+                    F.transform("_ranked", lambda x: x["word"]).alias("_words"))
+
+
 def top_words(clean: DataFrame, k: int = 5, pattern: str = NON_WORD_PATTERN) -> DataFrame:
     """The default summary: each listing's ``k`` most used words, ties by word.
 
     One row per listing with at least one word: listing_id, area, most_frequent_used_words.
     """
-    words, areas = _split_counts(token_counts(clean, pattern))
-    top = top_k_joined(words, "listing_id", k, [F.desc("cnt"), F.asc("word")],
-                       "most_frequent_used_words")
-    return top.join(areas, "listing_id").select("listing_id", "area", "most_frequent_used_words")
+    counts = token_counts(clean, pattern, marker=True)
+    top = _ranked_with_area(counts, k, [F.desc("cnt"), F.asc("word")])
+    return (top.where(F.size("_words") > 0)
+            .select("listing_id", "area", F.array_join("_words", ",").alias("most_frequent_used_words")))
 
 
 def top_words_literal(clean: DataFrame, k: int = 5, pattern: str = NON_WORD_PATTERN) -> DataFrame:
@@ -108,25 +121,16 @@ def top_words_literal(clean: DataFrame, k: int = 5, pattern: str = NON_WORD_PATT
 
     Quarantined rows stay (NULL listing id forms one group, area 'NONE'), empty tokens count
     as words, and words are ranked by count *ascending* (so the rarest come first), ties by
-    word. A group whose comments are all NULL yields the single token ''.
+    word. A group whose comments are all NULL has no token and yields ''.
     """
-    has_text = F.col("comments").isNotNull()
-    tokens = F.when(has_text, summary_tokens(F.col("comments"), pattern)).otherwise(
+    tokens = F.when(F.col("comments").isNotNull(), summary_tokens(F.col("comments"), pattern)).otherwise(
         F.array().cast("array<string>"))
     marked = F.concat(tokens, F.array(F.lit(None).cast("string")))
-    rows = clean.select("listing_id", "location", has_text.cast("long").alias("_text"),
-                        F.explode(marked).alias("word"))
+    rows = clean.select("listing_id", "location", F.explode(marked).alias("word"))
     counts = rows.groupBy("listing_id", "word").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("location").alias("_loc"), F.sum("_text").alias("_n"))
-    words = counts.where(F.col("word").isNotNull()).select("listing_id", "word", "cnt")
-    marks = counts.where(F.col("word").isNull())
-    empty_groups = (marks.where(F.col("_n") == 0)
-                    .select("listing_id", F.lit("").alias("word"), F.lit(1).cast("long").alias("cnt")))
-    top = top_k_joined(words.unionByName(empty_groups), "listing_id", k,
-                       [F.asc("cnt"), F.asc("word")], "most_frequent_used_words")
-    areas = marks.select("listing_id", F.col("_loc").alias("area"))
-    return (top.join(areas, top["listing_id"].eqNullSafe(areas["listing_id"]))
-            .select(top["listing_id"], "area", "most_frequent_used_words"))
+        F.count(F.lit(1)).alias("cnt"), F.min("location").alias("_loc"))
+    top = _ranked_with_area(counts, k, [F.asc("cnt"), F.asc("word")])
+    return top.select("listing_id", "area", F.array_join("_words", ",").alias("most_frequent_used_words"))
 
 
 def top_words_by_area(clean: DataFrame, k: int = 10, pattern: str = NON_WORD_PATTERN) -> DataFrame:
