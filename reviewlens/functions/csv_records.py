@@ -11,6 +11,7 @@ is done with Spark windows in :mod:`reviewlens.operators.quoted`.
 
 from __future__ import annotations
 
+import re
 import sys
 
 import pandas as pd
@@ -26,26 +27,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIELD_START, _UNQUOTED, _QUOTED, _QUOTE_SEEN = range(4)
 
+# Only quotes and commas change the state; a run of other characters acts as one step, so the
+# scanner jumps from one of them to the next instead of visiting every character.
+_SPECIAL = re.compile(r'[",]')
+
+
+def _after_text(state: int) -> int:
+    """State after a non-empty run of ordinary characters."""
+    return _QUOTED if state == _QUOTED else _UNQUOTED
+
+
+def _after_special(state: int, ch: str) -> int:
+    if state == _QUOTED:
+        return _QUOTE_SEEN if ch == '"' else _QUOTED
+    if state == _QUOTE_SEEN:
+        return _QUOTED if ch == '"' else _FIELD_START
+    if state == _FIELD_START:
+        return _QUOTED if ch == '"' else _FIELD_START
+    return _FIELD_START if ch == "," else _UNQUOTED
+
 
 def _run(line: str, state: int) -> int:
-    for ch in line:
-        if state == _QUOTED:
-            if ch == '"':
-                state = _QUOTE_SEEN
-        elif state == _QUOTE_SEEN:
-            if ch == '"':
-                state = _QUOTED
-            elif ch == ",":
-                state = _FIELD_START
-            else:
-                state = _UNQUOTED
-        elif state == _FIELD_START:
-            if ch == '"':
-                state = _QUOTED
-            elif ch != ",":
-                state = _UNQUOTED
-        elif ch == ",":
-            state = _FIELD_START
+    pos = 0
+    for m in _SPECIAL.finditer(line):
+        i = m.start()
+        if i > pos:
+            state = _after_text(state)
+        state = _after_special(state, line[i])
+        pos = i + 1
+    if pos < len(line):
+        state = _after_text(state)
     return state
 
 
@@ -71,7 +82,13 @@ def split_record(text: str) -> list[str] | None:
     fields: list[str] = []
     buf: list[str] = []
     state = _FIELD_START
-    for ch in text:
+    pos = 0
+    for m in _SPECIAL.finditer(text):
+        i = m.start()
+        if i > pos:
+            buf.append(text[pos:i])
+            state = _after_text(state)
+        ch = text[i]
         if state == _QUOTED:
             if ch == '"':
                 state = _QUOTE_SEEN
@@ -81,27 +98,25 @@ def split_record(text: str) -> list[str] | None:
             if ch == '"':
                 buf.append('"')
                 state = _QUOTED
-            elif ch == ",":
+            else:
                 fields.append("".join(buf))
                 buf = []
                 state = _FIELD_START
-            else:
-                buf.append(ch)
-                state = _UNQUOTED
         elif state == _FIELD_START:
             if ch == '"':
                 state = _QUOTED
-            elif ch == ",":
-                fields.append("")
             else:
-                buf.append(ch)
-                state = _UNQUOTED
+                fields.append("")
         elif ch == ",":
             fields.append("".join(buf))
             buf = []
             state = _FIELD_START
         else:
             buf.append(ch)
+        pos = i + 1
+    if pos < len(text):
+        buf.append(text[pos:])
+        state = _after_text(state)
     if state == _QUOTED:
         return None
     fields.append("".join(buf))

@@ -87,3 +87,51 @@ def test_matches_sequential_parse_on_tables(spark, data_dir, block):
     want = reference_parse(raw)
     got = rows(Q.parse_reviews_quoted(tables.review_lines(spark, root), block_lines=block))
     assert got == want
+
+
+def _char_machine(text, state):
+    """Per-character reference of the quote rules: (state, fields) after ``text``."""
+    fields, buf = [], []
+    for ch in text:
+        if state == "quoted":
+            if ch == '"':
+                state = "quote_seen"
+            else:
+                buf.append(ch)
+        elif state == "quote_seen":
+            if ch == '"':
+                buf.append('"')
+                state = "quoted"
+            elif ch == ",":
+                fields.append("".join(buf))
+                buf, state = [], "start"
+            else:
+                buf.append(ch)
+                state = "plain"
+        elif state == "start":
+            if ch == '"':
+                state = "quoted"
+            elif ch == ",":
+                fields.append("")
+            else:
+                buf.append(ch)
+                state = "plain"
+        elif ch == ",":
+            fields.append("".join(buf))
+            buf, state = [], "start"
+        else:
+            buf.append(ch)
+    return state, fields + ["".join(buf)]
+
+
+def test_fast_scanner_agrees_with_character_rules(data_dir):
+    root = os.path.join(data_dir, "odd")
+    values = [v for (v,) in duckdb.sql(f"SELECT value FROM '{root}/review_lines.parquet'").fetchall()]
+    # Made-up edge lines on top of the table's lines.
+    values += ['"', '""', '"""', 'a,"', '",', '"a""', ',,', 'x"y', '"a"b,"c""d"', ""]
+    for v in values:
+        for start in ("start", "quoted"):
+            state, fields = _char_machine(v, start)
+            assert ends_inside_quotes(v, start == "quoted") == (state == "quoted"), v
+        state, fields = _char_machine(v, "start")
+        assert split_record(v) == (None if state == "quoted" else fields), v
