@@ -166,3 +166,31 @@ def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_words_by_location(spark: SparkSession, root: str) -> DataFrame:
     return W.top_word_counts_by_location(all_clean_reviews(spark, root))
+
+
+def ingest_review_files(spark: SparkSession, landing_root: str, clean_path: str, as_of=None) -> DataFrame:
+    """Quarterly ingestion straight from the landing zone's gzip exports.
+
+    Reads ``<landing_root>/{m1,m2,m3}/`` for the three months of the quarter before ``as_of``
+    (today by default), keeping file names ending in, and longer than, ``reviews.csv.gz``;
+    appends the clean rows to ``clean_path`` partitioned by location and returns the rows
+    written. Months without a folder add nothing; a quarter with no files writes nothing.
+    """
+    from pyspark.errors import AnalysisException
+
+    from reviewlens.functions.text import previous_quarter_months
+    from reviewlens.sources.text_files import read_text_lines
+    day = _as_date(as_of) or _dt.date.today()
+    months = ",".join(previous_quarter_months(day))
+    base = landing_root.rstrip("/")
+    try:
+        lines = read_text_lines(spark, f"{base}/{{{months}}}/", root=base, name_glob="?*reviews.csv.gz")
+    except AnalysisException as exc:
+        # The glob matches no folder at all: the quarter has no files.
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], CLEAN_REVIEWS)
+    # Paths relative to the landing root read like "<yyyy-mm>/<file>": month and file name are
+    # the last two segments, as the line-table rules expect.
+    write_clean_reviews(R.clean_reviews(lines), clean_path)
+    return read_clean_reviews(spark, clean_path)
