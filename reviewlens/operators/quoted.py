@@ -61,8 +61,12 @@ def line_start_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
     quoted = F.col("value").contains('"')
     plain = lines.where(~quoted).withColumn("_code", F.lit(2))
     with_quotes = lines.where(quoted).withColumn("_code", transition_code(F.col("value")))
+    # The codes feed several branches (block summaries, the per-line scan, record starts).
+    # They are checkpointed once to the session's checkpoint folder so that the scan and the
+    # Python step run once instead of once per branch.
     t = (plain.unionByName(with_quotes)
-         .withColumn("_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")))
+         .withColumn("_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long"))
+         .checkpoint())
     flip = F.col("_code") == 1
     const = F.col("_code").isin(0, 3)
     const_val = F.col("_code") == 3

@@ -14,7 +14,13 @@ from reviewlens.sources import tables
 
 
 def quoted_rows(spark: SparkSession, root: str) -> DataFrame:
-    return Q.parse_reviews_quoted(tables.review_lines(spark, root), with_snapshot=True)
+    """The quoted parse with snapshot month and landing time, materialised once.
+
+    Every history job reads these rows several times (versions, files, pairs); the parse has
+    several branches of its own, so it is checkpointed to the session's checkpoint folder
+    rather than re-planned for each use, which also cuts its lineage for recovery.
+    """
+    return Q.parse_reviews_quoted(tables.review_lines(spark, root), with_snapshot=True).checkpoint()
 
 
 def parse_reviews_quoted(spark: SparkSession, root: str) -> DataFrame:
@@ -72,12 +78,12 @@ def comment_length_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
     lines = tables.review_lines(spark, root)
-    return S.snapshot_deltas(S.snapshot_files(lines), Q.parse_reviews_quoted(lines))
+    return S.snapshot_deltas(S.snapshot_files(lines), quoted_rows(spark, root))
 
 
 def removed_reviews(spark: SparkSession, root: str) -> DataFrame:
     lines = tables.review_lines(spark, root)
-    return S.removed_reviews(S.snapshot_files(lines), Q.parse_reviews_quoted(lines))
+    return S.removed_reviews(S.snapshot_files(lines), quoted_rows(spark, root))
 
 
 def review_changes(spark: SparkSession, root: str) -> DataFrame:
