@@ -9,9 +9,10 @@ nothing has to be deleted.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -39,29 +40,40 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The checkpoint folder configured for the session, or None when there is none."""
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:  # Spark Connect sessions have no SparkContext
-        current = None
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The session's checkpoint folder, set here only if none is configured.
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
+    Without a ``fallback`` a local session gets a fresh temporary folder. A cluster session
+    must name shared storage itself, because a folder of one machine is lost to the others.
+    """
     current = checkpoint_root(spark)
-    if current:
+    if current and spark.sparkContext.getCheckpointDir():
         return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_root(spark) or fallback
+    if not (current or fallback):
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("configure spark.checkpoint.dir with a folder that all executors share")
+        fallback = tempfile.mkdtemp(prefix="run-")
+    spark.sparkContext.setCheckpointDir(current or fallback)
+    return checkpoint_root(spark)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "this job writes tables: configure spark.checkpoint.dir (shared storage) "
-            "or call SparkContext.setCheckpointDir first")
+    root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), "reviewlens", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    Later steps then neither repeat its work nor depend on executors that may be lost, and
+    Spark plans their joins with the stored size.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
