@@ -11,9 +11,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+#: Applications whose executors already have this package.
+_shipped: set[str] = set()
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "reviewlens", extra: dict | None = None) -> SparkSession:
@@ -77,3 +84,22 @@ def store(df: DataFrame, job: str) -> DataFrame:
     path = work_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str) -> DataFrame:
+    """``df.mapInArrow`` for functions of this package.
+
+    The package's modules are sent to the executors once per application, so workers can import
+    them wherever they run and keep what a module remembers between tasks.
+    """
+    context = df.sparkSession.sparkContext
+    if context.applicationId not in _shipped:
+        root = Path(__file__).parent
+        archive = Path(tempfile.mkdtemp(prefix="package-")) / f"{root.name}.zip"
+        with zipfile.ZipFile(archive, "w") as packed:
+            for module in sorted(root.rglob("*.py")):
+                packed.write(module, module.relative_to(root.parent))
+        context.addPyFile(str(archive))
+        _shipped.add(context.applicationId)
+    return df.mapInArrow(function, schema)
