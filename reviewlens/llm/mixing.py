@@ -91,6 +91,27 @@ def _thresholds(docs: DataFrame, targets: DataFrame, max_repeats: int) -> DataFr
     return open_
 
 
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
+
+
+def plan_mix(docs: DataFrame, weights: tuple[int, ...], max_repeats: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, source, size, hash`` of every document, and per source (``s``) its size, target and
+    the ascending thresholds below which a hash is taken once, twice and so on."""
+    sized = store(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _hash().alias("hash")), "mix-sizes")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = store(source_targets(totals, weights, max_repeats), "mix-targets")
+    limits = _thresholds(sized, targets, max_repeats).groupBy("source").agg(
+        F.sort_array(F.collect_list("threshold")).alias("thresholds")).withColumnRenamed("source", "s")
+    plan = store(targets.join(limits, targets["source"].eqNullSafe(limits["s"])).select(
+        "s", "source_size", "target", "thresholds"), "mix-plan")
+    return sized, plan
+
+
+def _repeats(hash_: Column) -> Column:
+    return F.size(F.filter("thresholds", lambda t: hash_ < t))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                 max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``doc_id, source, text`` to ``doc_id, source, size, source_size, target, repeats, taken``.
@@ -100,22 +121,21 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     are still told apart; rows alike in both share one fate. Null text has size 0 and a null
     source is a source of its own. Without words every target is 0 and nothing is taken.
     """
-    sized = store(docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS).alias("hash")), "mix-sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = store(source_targets(totals, weights, max_repeats), "mix-targets")
-    limits = _thresholds(sized, targets, max_repeats).groupBy("source").agg(
-        F.sort_array(F.collect_list("threshold")).alias("thresholds")).withColumnRenamed("source", "s")
-    plan = store(targets.join(limits, targets["source"].eqNullSafe(limits["s"])).select(
-        "s", "source_size", "target", "thresholds"), "mix-plan")
-    repeats = F.size(F.filter("thresholds", lambda t: F.col("hash") < t))
-    return (sized.join(plan, sized["source"].eqNullSafe(plan["s"]))
-            .withColumn("repeats", repeats)
+    sized, plan = plan_mix(docs, weights, max_repeats)
+    return (sized.join(plan, sized["source"].eqNullSafe(plan["s"])).withColumn("repeats", _repeats(F.col("hash")))
             .select("doc_id", "source", "size", "source_size", "target", "repeats",
                     (F.col("size") * F.col("repeats")).alias("taken")))
 
 
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The mix itself: ``docs`` with each row as often as :func:`mix_sources` says."""
+    _, plan = plan_mix(docs, weights, max_repeats)
+    plan = plan.select(F.col("s").alias("_source"), "thresholds")
+    chosen = docs.join(plan, docs["source"].eqNullSafe(plan["_source"])).withColumn("_repeats", _repeats(_hash()))
+    return (chosen.where("_repeats > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
+            .select(*[docs[name] for name in docs.columns]))
+
+
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """The mix of the whole ``documents`` table."""
     return mix_sources(spark.read.parquet(f"{root}/documents.parquet")).drop("source", "repeats")
