@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import store
+
 
 def connected_listings(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``edges(reviewer_id, listing_id)`` to ``listing_id, component, n_listings``.
@@ -21,8 +23,8 @@ def connected_listings(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     Stops when a round changes no label; raises if that takes more than ``max_rounds``.
     """
     # The edge list is read every round: store it once so rounds do not recompute its input.
-    links = edges.select("reviewer_id", "listing_id").distinct().checkpoint()
-    labels = links.select("listing_id").distinct().withColumn("label", F.col("listing_id")).checkpoint()
+    links = edges.select("reviewer_id", "listing_id").distinct().transform(store)
+    labels = links.select("listing_id").distinct().withColumn("label", F.col("listing_id")).transform(store)
     for _ in range(max_rounds):
         hub = links.join(labels, "listing_id").groupBy("reviewer_id").agg(F.min("label").alias("hub"))
         offer = links.join(hub, "reviewer_id").groupBy("listing_id").agg(F.min("hub").alias("offer"))
@@ -30,7 +32,7 @@ def connected_listings(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                .select("listing_id",
                        F.least("label", F.coalesce("offer", "label")).alias("label"),
                        (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"))
-               .checkpoint())
+               .transform(store))
         changed = nxt.where("changed").limit(1).count()
         labels = nxt.drop("changed")
         if changed == 0:

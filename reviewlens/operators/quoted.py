@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.csv_records import record_fields, transition_code
 from reviewlens.functions.text import location_from_path, month_folder
 from reviewlens.operators.reviews import review_file_lines
+from reviewlens.session import store
 
 BLOCK_LINES = 100_000
 N_FIELDS = 6
@@ -66,7 +67,7 @@ def line_start_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
     # Python step run once instead of once per branch.
     t = (plain.unionByName(with_quotes)
          .withColumn("_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long"))
-         .checkpoint())
+         .transform(store))
     flip = F.col("_code") == 1
     const = F.col("_code").isin(0, 3)
     const_val = F.col("_code") == 3

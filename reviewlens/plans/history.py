@@ -11,6 +11,7 @@ from reviewlens.operators import snapshots as S
 from reviewlens.operators import words as W
 from reviewlens.session import work_dir
 from reviewlens.sources import tables
+from reviewlens.session import store
 
 
 def quoted_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +21,7 @@ def quoted_rows(spark: SparkSession, root: str) -> DataFrame:
     several branches of its own, so it is checkpointed to the session's checkpoint folder
     rather than re-planned for each use, which also cuts its lineage for recovery.
     """
-    return Q.parse_reviews_quoted(tables.review_lines(spark, root), with_snapshot=True).checkpoint()
+    return Q.parse_reviews_quoted(tables.review_lines(spark, root), with_snapshot=True).transform(store)
 
 
 def parse_reviews_quoted(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root.rstrip("/"), "reviewlens", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def store(df: DataFrame, job: str) -> DataFrame:
+def store(df: DataFrame, job: str = "table") -> DataFrame:
     """Write ``df`` once to the checkpoint folder and read it back.
 
     Later steps then neither repeat its work nor depend on executors that may be lost, and
