@@ -40,8 +40,19 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, list[np.ndar
         yield low, sets, mix(mix(totals[:, 0]) + totals[:, 1]).view(np.int64)
 
 
+def parity_bits(found: np.ndarray) -> bytes:
+    """For each slot of the hash range, whether a set has an odd number of shingles there.
+
+    Two such strings differ in no more bits than the sets differ in shingles, which bounds what
+    the sets can share. There are about as many slots as shingles.
+    """
+    slots = max(64, 1 << max(len(found) - 1, 0).bit_length())
+    odd = np.bincount((found >> np.uint64(8)).astype(np.int64) & (slots - 1), minlength=slots) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
 def profile(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, class`` per document, and rows of ``slot, counts``: the frequency sketch."""
+    """``doc_id, n_shingles, class, parity`` per document, and rows of ``slot, counts``: the frequency sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
@@ -50,15 +61,15 @@ def profile(docs: DataFrame, words: int) -> DataFrame:
                 sketch += np.bincount((every >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(sketch))
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(low, len(sets)), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "class": classes, "slot": pa.nulls(len(sets), pa.int32()), "counts": pa.nulls(len(sets), pa.binary())})
+                    "class": classes, "parity": pa.array([parity_bits(s) for s in sets], pa.binary()), "slot": pa.nulls(len(sets), pa.int32()), "counts": pa.nulls(len(sets), pa.binary())})
         rows = [row.astype(np.uint32).tobytes() for row in sketch.reshape(-1, SKETCH_ROW)] if sketch.any() else []
         yield pa.record_batch({
             "doc_id": pa.nulls(len(rows), id_type), "n_shingles": pa.nulls(len(rows), pa.int64()), "class": pa.nulls(len(rows), pa.int64()),
-            "slot": pa.array(range(len(rows)), pa.int32()), "counts": pa.array(rows, pa.binary())})
+            "parity": pa.nulls(len(rows), pa.binary()), "slot": pa.array(range(len(rows)), pa.int32()), "counts": pa.array(rows, pa.binary())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
-    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_shingles long, class long, slot int, counts binary")
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_shingles long, class long, parity binary, slot int, counts binary")
 
 
 def frequency_ranks(sketch: DataFrame) -> np.ndarray:
@@ -180,15 +191,73 @@ def search(sets: list[np.ndarray], blocks: np.ndarray | None = None) -> tuple[np
     return left, right
 
 
+def possible_partners(sizes: np.ndarray, parities: list[bytes], blocks: np.ndarray | None = None) -> np.ndarray:
+    """Whether each set can be similar to another one, judged by sizes and parity bits alone.
+
+    Longer strings are folded to the length of shorter ones, which keeps the bound.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order].astype(np.int64)
+    bits = [np.frombuffer(parities[i], np.uint64) for i in order]
+    levels = np.array([len(b) for b in bits])
+    possible, folded = np.zeros(len(sizes), bool), {}
+    for query, size in enumerate(sizes.tolist()):
+        last = int(np.searchsorted(sizes, 100 * size // SIMILAR, "right"))
+        if last - query < 2:
+            continue
+        level = int(levels[query])
+        if level not in folded:
+            end = int(np.searchsorted(levels, 2 * level, "right"))
+            folded[level] = query, np.stack([np.bitwise_xor.reduce(b.reshape(-1, level), axis=0) for b in bits[query:end]])
+        start, matrix = folded[level]
+        differ = np.bitwise_count(matrix[query + 1 - start:last - start] ^ matrix[query - start]).sum(axis=1, dtype=np.int64)
+        both = size + sizes[query + 1:last]
+        near = (100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both
+        if blocks is not None:
+            near &= blocks[order[query + 1:last]] != blocks[order[query]]
+        possible[query + 1:last] |= near
+        possible[query] |= near.any()
+    result = np.zeros(len(sizes), bool)
+    result[order] = possible
+    return result
+
+
+def narrow(members: DataFrame, parities: DataFrame) -> DataFrame:
+    """Keep the members of each group that can be similar to another one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in task_tables(batches):
+            if table.num_rows > 1:
+                blocks = table["block"].to_numpy() if table["across"][0].as_py() else None
+                kept = possible_partners(table["n_shingles"].to_numpy(), table["parity"].to_pylist(), blocks)
+                if kept.any():
+                    some = table.select(["pivot", "class"]).filter(pa.array(kept)).combine_chunks()
+                    yield from some.to_batches()
+
+    tasks = comparison_tasks(members, "pivot", "class", SEARCH_CLASSES).join(parities, F.col("class") == F.col("node"))
+    return map_batches(by_task(tasks.select("task", "pivot", "class", "block", "across", "n_shingles", "parity")), run,
+                       "pivot long, class long").distinct()
+
+
+def class_filter(classes: DataFrame) -> np.ndarray:
+    """A bit for each of 2 ** 24 slots of the class ids: set where ``class`` occurs."""
+    slot = F.shiftrightunsigned("class", 40) + 1  # positions count from 1
+    bits = np.zeros(1 << 24, bool)
+    for bucket, packed in classes.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect():
+        bits[(bucket - 1) * 32768:bucket * 32768] = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little")
+    return bits
+
+
 def similar_classes(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
     """``low, high``: links that join every group's similar classes (not all pairs of them)."""
-    wanted = members.select(F.col("class").alias("node")).distinct()
+    known = docs.sparkSession.sparkContext.broadcast(np.packbits(class_filter(members)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        wanted = np.unpackbits(known.value).astype(bool)
         for batch in batches:
             for _, sets, classes in _sets(batch, words):
-                first = [i for i, code in enumerate(classes.tolist()) if len(sets[i]) and not (code in seen or seen.add(code))]
+                listed = np.flatnonzero(wanted[(classes.view(np.uint64) >> np.uint64(40)).astype(np.int64)])
+                first = [i for i in listed.tolist() if len(sets[i]) and not ((code := int(classes[i])) in seen or seen.add(code))]
                 # Six bytes of each hash keep their order and tell shingles apart within a search.
                 yield pa.record_batch({"node": classes[first], "shingles": pa.array(
                     [sets[i].view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for i in first], pa.binary())})
@@ -207,7 +276,7 @@ def similar_classes(docs: DataFrame, members: DataFrame, words: int) -> DataFram
             if len(linked):
                 yield pa.record_batch({"low": nodes[roots[linked]], "high": nodes[linked]})
 
-    sets = map_batches(docs.select("text"), run, "node long, shingles binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    sets = map_batches(docs.select("text"), run, "node long, shingles binary").dropDuplicates(["node"])
     tasks = comparison_tasks(members, "pivot", "class", SEARCH_CLASSES).join(sets, F.col("class") == F.col("node"))
     return map_batches(by_task(tasks.select("task", "class", "block", "across", "shingles")), compare, "low long, high long")
 
@@ -222,14 +291,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """
     profiles = store(profile(docs, words), "shingle-profiles")
     ranks = frequency_ranks(profiles.where("slot is not null").select("slot", "counts"))
-    rows = profiles.where("slot is null").select("doc_id", "n_shingles", "class")
-    members = store(gather(meeting_places(docs, ranks, words)), "search-groups")
+    rows = profiles.where("slot is null").select("doc_id", "n_shingles", "class", "parity")
+    parities = rows.groupBy("class").agg(F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")).withColumnRenamed("class", "node")
+    members = store(narrow(gather(meeting_places(docs, ranks, words)), parities), "search-groups")
     roots = connected(store(similar_classes(docs, members, words), "similar-classes"))
     classes = rows.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
     named = classes.join(roots, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))
     least = named.groupBy("root").agg(F.min("least").alias("component_id"))
     named = store(named.select("class", "root").join(least, "root").select(F.col("class").alias("node"), "component_id"), "duplicate-classes")
-    return (rows.join(named, (F.col("class") == F.col("node")) & (F.col("n_shingles") > 0), "left")
+    return (rows.drop("parity").join(named, (F.col("class") == F.col("node")) & (F.col("n_shingles") > 0), "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
