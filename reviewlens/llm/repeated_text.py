@@ -69,23 +69,47 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 anchors, first, lengths = anchored_runs(words)
                 slots = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 some = np.flatnonzero(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
-                windows = window_hashes(words.hashes, WINDOW)
-                rows = np.searchsorted(words.first, first[some], "right") - 1
-                packed = [windows[a:a + n].tobytes() for a, n in zip(first[some].tolist(), lengths[some].tolist(), strict=True)]
-                place = pa.array(low + rows)
-                yield pa.record_batch({
-                    "anchor": anchors[some].view(np.int64), "doc_id": batch["doc_id"].take(place), "version": batch["version"].take(place),
-                    "start": (first[some] - words.first[rows]).astype(np.int32), "windows": pa.array(packed, pa.binary())})
+                # Of equal windows in this block only the first can be the corpus's first. The others
+                # are settled here, so a passage that very many documents share moves once a block.
+                runs = np.repeat(np.arange(len(some)), lengths[some])
+                starts = np.arange(len(runs)) + np.repeat(first[some] - np.cumsum(lengths[some]) + lengths[some], lengths[some])
+                windows = window_hashes(words.hashes, WINDOW)[starts] if len(starts) else np.zeros(0, np.uint64)
+                rows = np.searchsorted(words.first, starts, "right") - 1
+                starts = (starts - words.first[rows]).astype(np.int32)
+                ids, versions = (batch[name].slice(low, len(texts)).to_pylist() for name in ("doc_id", "version"))
+                keys = [(doc_id is not None, doc_id or 0, version) for doc_id, version in zip(ids, versions, strict=True)]
+                ranks = {key: rank for rank, key in enumerate(sorted(set(keys)))}
+                place = np.array([ranks[key] for key in keys], np.int64)[rows] << 32 | starts
+                order = np.lexsort((place, windows))
+                head = np.flatnonzero(np.concatenate([[True], windows[order][1:] != windows[order][:-1]])) if len(order) else order
+                earliest = np.empty_like(place)
+                earliest[order] = np.repeat(place[order][head], np.diff(head, append=len(order)))
+                settled = place != earliest
+                for group, anchor, chosen in ((runs, anchors[some].view(np.int64), ~settled), (rows, np.array(versions, np.int64), settled)):
+                    chosen = np.flatnonzero(chosen)
+                    edges = np.flatnonzero(np.diff(group[chosen], prepend=-1))
+                    ends = np.append(edges[1:], len(chosen))[:len(edges)]
+                    heads = chosen[edges]
+                    parts = [(starts[chosen[x:y]].tobytes(), windows[chosen[x:y]].tobytes()) for x, y in zip(edges.tolist(), ends.tolist(), strict=True)]
+                    where = pa.array(low + rows[heads])
+                    yield pa.record_batch({
+                        "anchor": anchor[group[heads]], "doc_id": batch["doc_id"].take(where), "version": batch["version"].take(where),
+                        "start": starts[heads], "starts": pa.array([x for x, _ in parts], pa.binary()),
+                        "windows": pa.array([None if group is rows else y for _, y in parts], pa.binary())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, seen = None, {}
         for batch in batches:
             found, starts = [], []
-            columns = (batch[name].to_pylist() for name in ("anchor", "doc_id", "version", "start", "windows"))
-            for row, (code, doc_id, version, start, windows) in enumerate(zip(*columns, strict=True)):
+            columns = (batch[name].to_pylist() for name in ("anchor", "doc_id", "version", "starts", "windows"))
+            for row, (code, doc_id, version, places, windows) in enumerate(zip(*columns, strict=True)):
+                if windows is None:  # settled before
+                    found.append(row)
+                    starts.append(places)
+                    continue
                 if code != anchor:
                     anchor, seen = code, {}
-                again = [at for at, window in enumerate(np.frombuffer(windows, np.uint64).tolist(), start)
+                again = [at for at, window in zip(np.frombuffer(places, np.int32).tolist(), np.frombuffer(windows, np.uint64).tolist(), strict=True)
                          if seen.setdefault(window, (doc_id, version, at)) != (doc_id, version, at)]
                 if again:
                     found.append(row)
@@ -94,7 +118,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*some.columns, pa.array(starts, pa.binary())], names=["doc_id", "version", "starts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = map_batches(docs, find, f"anchor long, doc_id {kind}, version long, start int, windows binary")
+    rows = map_batches(docs, find, f"anchor long, doc_id {kind}, version long, start int, starts binary, windows binary")
     rows = rows.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "version", "start")
     return map_batches(rows, compare, f"doc_id {kind}, version long, starts binary")
 
