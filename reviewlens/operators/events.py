@@ -83,8 +83,10 @@ def json_fields(value: Column) -> tuple[Column, Column, Column]:
     """
     rec = F.from_json(value, _JSON_SCHEMA, _JSON_OPTIONS)
     keys = F.json_object_keys(value)
+    # As the only element of an array the line can hold neither a second object nor other text.
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
     valid = (rec.isNotNull() & rec[_CORRUPT].isNull() & keys.isNotNull()
-             & F.rtrim(value).endswith("}"))
+             & value.rlike(r"\}\s*$") & alone)
     return rec, keys, F.coalesce(valid, F.lit(False))
 
 
@@ -119,7 +121,7 @@ def parse_events_json(lines: DataFrame) -> DataFrame:
 def json_required_keys(lines: DataFrame) -> DataFrame:
     """Per JSON line: strict validity, its string event_type and the required keys it lacks."""
     rec, keys, valid = json_fields(F.col("value"))
-    etype = F.when(valid, rec["event_type"])
+    etype = F.when(valid & F.col("value").rlike(r'"event_type"\s*:\s*"'), rec["event_type"])
     missing = (F.when(valid & (etype == "T"), _missing(TRADE_KEYS, keys))
                .when(valid & (etype == "Q"), _missing(QUOTE_KEYS, keys)))
     return lines.select("file_path", "line_no", valid.alias("valid"),

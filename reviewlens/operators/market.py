@@ -62,7 +62,7 @@ def valid_quotes(latest: DataFrame) -> DataFrame:
 
 def trade_summary_daily(trades: DataFrame) -> DataFrame:
     """Per (trade_dt, symbol, exchange): count, volume, VWAP, high, low, open and close."""
-    first_key = F.struct(F.col("ts"), F.col("seq"))
+    first_key = F.when(F.col("ts").isNotNull(), F.struct(F.col("ts"), F.col("seq")))  # untimed trades open no day
     g = trades.groupBy("trade_dt", "symbol", "exchange").agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.sum("size").alias("volume"),
@@ -99,9 +99,16 @@ def trade_moving_average(trades: DataFrame, minutes: int = 30, chunk_minutes: in
                            F.struct((F.col("_chunk") + 1).alias("c"), F.lit(True).alias("halo")))
                    ).otherwise(F.array(F.struct(F.col("_chunk").alias("c"), F.lit(False).alias("halo"))))
     spread = t.withColumn("_home", F.explode(homes))
+    # Each price is added at its time and taken off again just after the window: one running sum
+    # then serves every trade, however many a busy symbol has. Decimals keep the sum from drifting.
+    steps = spread.withColumn("_step", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumn(
+        "_at", F.when(F.col("_step") == 1, F.col("ts_us")).otherwise(F.col("ts_us") + span_us + 1))
     w = (Window.partitionBy("symbol", "trade_dt", F.col("_home.c"))
-         .orderBy("ts_us").rangeBetween(-span_us, 0))
-    with_avg = spread.withColumn("mov_avg_pr", F.avg("price").over(w)).where(~F.col("_home.halo"))
+         .orderBy("_at").rangeBetween(Window.unboundedPreceding, 0))
+    total = F.sum(F.col("price").cast("decimal(24,8)") * F.col("_step")).over(w)
+    priced = F.sum(F.when(F.col("price").isNotNull(), F.col("_step"))).over(w)
+    with_avg = (steps.withColumn("mov_avg_pr", F.when(priced > 0, total.cast("double") / priced))
+                .where(~F.col("_home.halo") & (F.col("_step") == 1)))
     untimed = (trades.where(F.col("ts_us").isNull())
                .withColumn("mov_avg_pr", F.lit(None).cast("double")))
     cols = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
@@ -170,7 +177,7 @@ def quote_trade_context(quote_rows: DataFrame, moving: DataFrame, closes: DataFr
          .orderBy(F.asc_nulls_first("ts_us"), "_side", "seq", "_ex")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = (merged.withColumn("_last", F.last("_trade", ignorenulls=True).over(w))
-               .where(F.col("_side") == 1))
+               .where((F.col("_side") == 1) & F.col("ts_us").isNotNull()))
     # Last trade of each chunk, then carried forward to later chunks of the same day.
     last_key = F.struct("ts_us", "seq", "exchange")
     chunk_last = (tr.groupBy("symbol", "trade_dt", "_chunk")

@@ -119,7 +119,7 @@ def comment_lengths(latest: DataFrame) -> DataFrame:
 
 def comment_length_stats(latest: DataFrame) -> DataFrame:
     rows = comment_lengths(latest)
-    empty = F.col("comments").isNull() | F.col("comments").rlike(r"^\s*$")
+    empty = F.col("comments").isNull() | F.col("comments").rlike(r"(?U)^\s*$")
     return rows.groupBy("location").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.avg("_len").alias("mean_length"),

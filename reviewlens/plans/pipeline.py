@@ -44,13 +44,12 @@ def ingest_quarter_idempotent(lines: DataFrame, as_of: _dt.date, table_path: str
     """Store a quarter's clean rows so that running the quarter again replaces them.
 
     Rows carry the quarter they came from and the table is partitioned by
-    (ingest_quarter, location). Dynamic partition overwrite replaces only the partitions this
-    run writes, so other quarters stay untouched and a rerun does not duplicate.
+    (ingest_quarter, location). The quarter's whole folder is replaced, with locations that the
+    new delivery no longer has; other quarters stay untouched.
     """
-    rows = R.ingest_quarter(lines, as_of).withColumn(QUARTER_COLUMN, F.lit(quarter_of(as_of)))
-    (rows.hint("rebalance", QUARTER_COLUMN, "location").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(QUARTER_COLUMN, "location").parquet(table_path))
+    (R.ingest_quarter(lines, as_of).hint("rebalance", "location").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("location")
+     .parquet(f"{table_path}/{QUARTER_COLUMN}={quarter_of(as_of)}"))
 
 
 def read_quarter_table(spark: SparkSession, table_path: str) -> DataFrame:
