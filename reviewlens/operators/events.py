@@ -27,6 +27,9 @@ _CORRUPT = "_corrupt_record"
 _JSON_FIELDS = sorted(set(TRADE_KEYS) | set(QUOTE_KEYS))
 _JSON_SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k in _JSON_FIELDS]
                             + [T.StructField(_CORRUPT, T.StringType(), True)])
+_TYPED_SCHEMA = T.StructType([T.StructField(k, T.VariantType(), True) for k in _JSON_FIELDS])
+# How a floating-point number below 0.001 or from 10 million on reads as text: sign, digits, exponent.
+_EXPONENT = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -74,12 +77,29 @@ def parse_events_csv(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", "line_no", *_classified(cls, values))
 
 
-def json_fields(value: Column) -> tuple[Column, Column, Column]:
-    """Parse one JSON line: (record struct, key array, valid flag).
+def _without_exponent(number: Column) -> Column:
+    """A number's text such as '1.25E-5' or '1.25E7' written out with a point."""
+    sign, first, rest = (F.regexp_extract(number, _EXPONENT, i) for i in (1, 2, 3))
+    power = F.regexp_extract(number, _EXPONENT, 4).try_cast("int")
+    digits = F.concat(first, F.regexp_replace(rest, "0+$", ""))
+    padded = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    fraction = padded.substr(power + 2, F.length(padded))
+    large = F.concat(padded.substr(F.lit(1), power + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.concat(sign, F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)).otherwise(large))
+
+
+def _is_text(value: Column, key: str) -> Column:
+    """Whether the last value of ``key`` in a JSON line is a string."""
+    return F.schema_of_variant(F.from_json(value, _TYPED_SCHEMA, _JSON_OPTIONS)[key]) == "STRING"
+
+
+def json_fields(value: Column) -> tuple[dict[str, Column], Column, Column]:
+    """Parse one JSON line: (text of each field, key array, valid flag).
 
     A line is valid when it is one strict JSON object: double-quoted names and strings, no
     NaN, no leading zeros, nothing after the closing brace. A repeated key keeps its last
-    value; numbers read as text are rendered as shortest decimals ('10.50' -> '10.5').
+    value; numbers read as text are rendered as shortest decimals with a point, never with an
+    exponent ('10.50' -> '10.5').
     """
     rec = F.from_json(value, _JSON_SCHEMA, _JSON_OPTIONS)
     keys = F.json_object_keys(value)
@@ -87,7 +107,9 @@ def json_fields(value: Column) -> tuple[Column, Column, Column]:
     alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
     valid = (rec.isNotNull() & rec[_CORRUPT].isNull() & keys.isNotNull()
              & value.rlike(r"\}\s*$") & alone)
-    return rec, keys, F.coalesce(valid, F.lit(False))
+    texts = {key: F.when(rec[key].rlike(_EXPONENT) & ~_is_text(value, key), _without_exponent(rec[key])).otherwise(rec[key])
+             for key in _JSON_FIELDS}
+    return texts, keys, F.coalesce(valid, F.lit(False))
 
 
 def _missing(required: list[str], keys: Column) -> Column:
@@ -121,7 +143,7 @@ def parse_events_json(lines: DataFrame) -> DataFrame:
 def json_required_keys(lines: DataFrame) -> DataFrame:
     """Per JSON line: strict validity, its string event_type and the required keys it lacks."""
     rec, keys, valid = json_fields(F.col("value"))
-    etype = F.when(valid & F.col("value").rlike(r'"event_type"\s*:\s*"'), rec["event_type"])
+    etype = F.when(valid & _is_text(F.col("value"), "event_type"), rec["event_type"])
     missing = (F.when(valid & (etype == "T"), _missing(TRADE_KEYS, keys))
                .when(valid & (etype == "Q"), _missing(QUOTE_KEYS, keys)))
     return lines.select("file_path", "line_no", valid.alias("valid"),

@@ -133,9 +133,12 @@ def snapshot_files(lines: DataFrame) -> DataFrame:
     files = (review_file_lines(lines).select("file_path").distinct()
              .select("file_path", location_from_path(F.col("file_path")).alias("location"),
                      month_folder(F.col("file_path")).alias("snapshot_month")))
-    w = Window.partitionBy("location").orderBy("snapshot_month", "file_path")
-    return (files.withColumn("prev_file", F.lag("file_path").over(w))
-            .withColumn("prev_month", F.lag("snapshot_month").over(w)))
+    # Files of one month share their predecessor: the last file of the greatest smaller month.
+    months = files.where(F.col("snapshot_month").isNotNull()).groupBy("location", "snapshot_month").agg(F.max("file_path").alias("_last"))
+    w = Window.partitionBy("location").orderBy("snapshot_month")
+    previous = (months.withColumn("prev_file", F.lag("_last").over(w))
+                .withColumn("prev_month", F.lag("snapshot_month").over(w)).drop("_last"))
+    return files.join(previous, ["location", "snapshot_month"], "left")
 
 
 def _file_reviews(parsed: DataFrame) -> DataFrame:
@@ -211,10 +214,11 @@ def approx_distinct_by(rows: DataFrame, group: str, column: str, out: str, lg_k:
     """Distinct-count estimate per group with a mergeable HLL sketch (exact for small counts).
 
     With lg_k = 14 the relative standard error is about 0.8%; sketches are built map-side and
-    merged, so a hot group never needs its distinct values in one place.
+    merged, so a hot group never needs its distinct values in one place. The sketch skips empty
+    texts, so every value is counted with a prefix.
     """
     return (rows.where(F.col(column).isNotNull()).groupBy(group)
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double").alias(out)))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), lg_k)).cast("double").alias(out)))
 
 
 def approx_comment_length_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -47,30 +47,36 @@ def missing_quarter_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return A.missing_quarter_snapshots(manifest(spark, root))
 
 
-def acquire_datasets(spark: SparkSession, root: str, landing_root: str | None = None,
-                     opener=None) -> DataFrame:
-    """Pending targets: manifest rows not yet in the landing zone.
+def pending(spark: SparkSession, root: str) -> DataFrame:
+    return A.pending_downloads(manifest(spark, root), tables.landed_files(spark, root))
 
-    With ``landing_root`` the pending files are also fetched there (temporary name, then
-    rename) and the fetch status table is returned instead; a second run then finds nothing
-    pending once the new listing is used.
+
+def fetch_pending(spark: SparkSession, root: str, landing_root: str | None = None, opener=None) -> DataFrame:
+    """Fetch every pending target into the landing zone and return the stored status of each.
+
+    Without ``landing_root`` the files go to a fresh folder under the session's shared folder.
+    """
+    return fetch_and_record(pending(spark, root), landing_root or work_dir(spark, "landing"),
+                            work_dir(spark, "fetch_status"), opener)
+
+
+def acquire_datasets(spark: SparkSession, root: str, landing_root: str | None = None, opener=None) -> DataFrame:
+    """Fetch the manifest's targets that the landing zone lacks, and return those targets.
+
+    A target that can't be fetched is recorded with its error and stays pending: a second run
+    over the new landing listing returns only such targets.
     """
-    pending = A.pending_downloads(manifest(spark, root), tables.landed_files(spark, root))
-    if landing_root is None:
-        return pending
-    return fetch_and_record(pending, landing_root, work_dir(spark, "fetch_status"), opener)
+    fetch_pending(spark, root, landing_root, opener)
+    return pending(spark, root)
 
 
-def acquire_datasets_flat(spark: SparkSession, root: str, landing_root: str | None = None,
-                          opener=None) -> DataFrame:
-    """Every allowed link with its flat target; with ``landing_root`` also fetched, overwriting.
+def acquire_datasets_flat(spark: SparkSession, root: str, landing_root: str | None = None, opener=None) -> DataFrame:
+    """Fetch every allowed link to its flat target, overwriting, and return the links.
 
-    Several links may share a flat target. Fetching them in (page_id, pos) order, the one with
-    the largest (page_id, pos) is the file that remains, so the fetch runs the rows of one
-    target in that order within one task.
+    Several links may share a flat target. One task fetches them in (page_id, pos) order, so
+    the last one is the file that remains.
     """
     rows = A.flat_downloads(links(spark, root))
-    if landing_root is None:
-        return rows
     ordered = rows.repartition("target").sortWithinPartitions("target", "page_id", "pos")
-    return fetch_and_record(ordered, landing_root, work_dir(spark, "fetch_status"), opener)
+    fetch_and_record(ordered, landing_root or work_dir(spark, "landing"), work_dir(spark, "fetch_status"), opener)
+    return rows

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import events as EV
 from reviewlens.operators import market as M
 from reviewlens.schemas import EVENTS
-from reviewlens.session import work_dir
+from reviewlens.session import store, work_dir
 from reviewlens.sources import tables
 
 
@@ -33,7 +33,7 @@ def ingest_events(spark: SparkSession, root: str) -> DataFrame:
     """Normalise CSV and JSON lines into one table stored by class; return what was stored."""
     path = work_dir(spark, "events")
     write_events(ingest_events_rows(spark, root), path)
-    return tables.read_partitioned(spark, path, EVENTS)
+    return tables.read_partitioned(spark, path, EVENTS, "partition")
 
 
 def parse_events_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +86,7 @@ def prior_day_close(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quote_trade_context(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_rows(spark, root)
+    latest = store(latest_rows(spark, root))
     trades = M.valid_trades(latest)
     return M.quote_trade_context(M.quotes(latest), M.trade_moving_average(trades),
                                  M.daily_close(trades))

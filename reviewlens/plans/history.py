@@ -9,9 +9,8 @@ from reviewlens.operators import quoted as Q
 from reviewlens.operators import reviews as R
 from reviewlens.operators import snapshots as S
 from reviewlens.operators import words as W
-from reviewlens.session import work_dir
+from reviewlens.session import store, work_dir
 from reviewlens.sources import tables
-from reviewlens.session import store
 
 
 def quoted_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -127,13 +126,13 @@ def word_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 def similar_listings(spark: SparkSession, root: str) -> DataFrame:
     from reviewlens.operators.similarity import similar_listings as exact
     from reviewlens.plans.reviews import word_counts
-    return exact(word_counts(spark, root))
+    return exact(store(word_counts(spark, root)))
 
 
 def similar_listings_approx(spark: SparkSession, root: str) -> DataFrame:
     from reviewlens.operators.similarity import similar_listings_approx as approx
     from reviewlens.plans.reviews import word_counts
-    return approx(word_counts(spark, root))
+    return approx(store(word_counts(spark, root)))
 
 
 def listing_topics(spark: SparkSession, root: str) -> DataFrame:

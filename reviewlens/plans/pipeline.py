@@ -7,16 +7,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens.functions.text import previous_quarter_months
-from reviewlens.operators import acquire as A
 from reviewlens.operators import reviews as R
+from reviewlens.plans.acquire import fetch_pending
 from reviewlens.plans.reviews import read_clean_reviews, summarise_clean_table, write_clean_reviews
-from reviewlens.schemas import CLEAN_COLUMNS, CLEAN_REVIEWS
 from reviewlens.session import work_dir
 from reviewlens.sources import tables
-from reviewlens.sources.fetch import fetch_and_record
 
 QUARTER_COLUMN = "ingest_quarter"
 
@@ -47,14 +44,8 @@ def ingest_quarter_idempotent(lines: DataFrame, as_of: _dt.date, table_path: str
     (ingest_quarter, location). The quarter's whole folder is replaced, with locations that the
     new delivery no longer has; other quarters stay untouched.
     """
-    (R.ingest_quarter(lines, as_of).hint("rebalance", "location").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("location")
-     .parquet(f"{table_path}/{QUARTER_COLUMN}={quarter_of(as_of)}"))
-
-
-def read_quarter_table(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = T.StructType(CLEAN_REVIEWS.fields + [T.StructField(QUARTER_COLUMN, T.StringType(), True)])
-    return spark.read.schema(schema).parquet(table_path)
+    tables.write_partitioned(R.ingest_quarter(lines, as_of), f"{table_path}/{QUARTER_COLUMN}={quarter_of(as_of)}",
+                             "location", mode="overwrite")
 
 
 def ingest_quarters(spark: SparkSession, lines: DataFrame, as_of_dates: Iterable[_dt.date],
@@ -62,7 +53,7 @@ def ingest_quarters(spark: SparkSession, lines: DataFrame, as_of_dates: Iterable
     """Run the quarterly ingestion for each date in order; return the stored clean rows."""
     for day in as_of_dates:
         ingest_quarter_idempotent(lines, day, table_path)
-    return read_quarter_table(spark, table_path).select(*CLEAN_COLUMNS)
+    return read_clean_reviews(spark, table_path)
 
 
 def ingest_quarters_idempotent(spark: SparkSession, root: str, as_of_dates=None) -> DataFrame:
@@ -84,22 +75,17 @@ def acquire_ingest_summarise(spark: SparkSession, root: str, as_of=None,
                              landing_root: str | None = None, opener=None) -> DataFrame:
     """Acquisition, last quarter's ingestion and the word summary as one run.
 
-    Stage 1 finds the dataset files the index pages offer and fetches the pending ones when a
-    ``landing_root`` is given; stage 2 ingests the quarter before ``as_of`` into a new clean
-    table; stage 3 summarises that table. Each stage's output is checked for rows before the
-    next starts.
+    Stage 1 fetches the dataset files that the index pages offer and the landing zone lacks; a file
+    that can't be fetched is recorded with its error and doesn't stop the run. Stage 2 ingests the
+    quarter before ``as_of`` into a new clean table; stage 3 summarises that table. Each stage's
+    output is checked for rows before the next starts; stage 1's is the landing zone.
     """
     lines = tables.review_lines(spark, root)
     day = (as_of if isinstance(as_of, _dt.date) else
            _dt.date.fromisoformat(str(as_of)) if as_of else R.latest_quarter_as_of(lines))
-    manifest = A.dataset_manifest(A.extract_links(tables.index_pages(spark, root)))
-    check_non_empty("dataset_manifest", manifest)
-    if landing_root is not None:
-        pending = A.pending_downloads(manifest, tables.landed_files(spark, root))
-        status = fetch_and_record(pending, landing_root, work_dir(spark, "fetch_status"), opener)
-        failed = status.where(F.col("status") != "ok").limit(1).count()
-        if failed:
-            raise RuntimeError("some dataset files could not be fetched")
+    fetched = fetch_pending(spark, root, landing_root, opener)
+    check_non_empty("landing_zone", tables.landed_files(spark, root).select("path")
+                    .unionByName(fetched.where("status = 'ok'").select(F.col("target").alias("path"))))
     clean_path = work_dir(spark, "clean_reviews")
     write_clean_reviews(R.ingest_quarter(lines, day), clean_path)
     check_non_empty("clean_reviews", read_clean_reviews(spark, clean_path))

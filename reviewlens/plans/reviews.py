@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import reviews as R
 from reviewlens.operators import words as W
 from reviewlens.schemas import CLEAN_COLUMNS, CLEAN_REVIEWS, WORD_SUMMARY
-from reviewlens.session import work_dir
+from reviewlens.session import store, work_dir
 from reviewlens.sources import tables
 
 
@@ -32,7 +32,7 @@ def write_clean_reviews(clean: DataFrame, clean_path: str) -> None:
 
 def read_clean_reviews(spark: SparkSession, clean_path: str) -> DataFrame:
     """The clean table with its declared five-string schema."""
-    return tables.read_partitioned(spark, clean_path, CLEAN_REVIEWS)
+    return tables.read_partitioned(spark, clean_path, CLEAN_REVIEWS, "location")
 
 
 def summarise_clean_table(spark: SparkSession, clean_path: str, summary_path: str,
@@ -51,7 +51,7 @@ def summarise_clean_table(spark: SparkSession, clean_path: str, summary_path: st
     else:
         raise ValueError(f"unknown preset {preset!r}")
     tables.write_partitioned(summary, summary_path, "area", mode=mode)
-    return tables.read_partitioned(spark, summary_path, WORD_SUMMARY)
+    return tables.read_partitioned(spark, summary_path, WORD_SUMMARY, "area")
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -107,7 +107,7 @@ def top_words_by_area(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinctive_words(spark: SparkSession, root: str) -> DataFrame:
-    return W.distinctive_words(word_counts(spark, root))
+    return W.distinctive_words(store(word_counts(spark, root)))
 
 
 def select_quarter_files(spark: SparkSession, root: str, as_of=None) -> DataFrame:

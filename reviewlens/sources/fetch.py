@@ -2,25 +2,26 @@
 
 Each task streams its rows' URLs to ``<root>/<target>`` through a temporary name in the same
 folder and renames it into place only after the whole body arrived, so an interrupted or
-retried task never leaves a partial file under a target name. The landing root must be
-storage that every executor can write (a shared mount); the number of partitions bounds how
-many transfers run at once.
+retried task never leaves a partial file under a target name. The landing root is a folder or
+the address of any storage Arrow can write, and every executor must reach it; the number of
+partitions bounds how many transfers run at once. Targets come from links of foreign pages, so
+one that would leave the landing root is refused.
 """
 
 from __future__ import annotations
 
-import sys
 import os
+import sys
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pyspark import cloudpickle
-
 # Ship this module's code with the functions that run on executors, so Python workers
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,27 +36,43 @@ FETCH_STATUS = T.StructType([
 Opener = Callable[[str], object]
 
 
+#: Seconds without an answer after which a transfer fails.
+TIMEOUT = 30
+
+
+def open_url(href: str):
+    return urllib.request.urlopen(href, timeout=TIMEOUT)
+
+
 def _local_root(root: str) -> str:
     return root[len("file:"):] if root.startswith("file:") else root
 
 
-def _fetch_one(href: str, dest: str, opener: Opener, chunk: int) -> int:
-    folder = os.path.dirname(dest)
-    os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f"_{os.path.basename(dest)}.{uuid.uuid4().hex}.tmp")
+def _storage(root: str) -> tuple[fs.FileSystem, str]:
+    if "://" in root and not root.startswith("file:"):
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), os.path.abspath(_local_root(root))
+
+
+def _fetch_one(href: str, root: str, target: str, opener: Opener, chunk: int) -> int:
+    if not target or any(part in ("", ".", "..") for part in target.split("/")):
+        raise ValueError("the target is not a path inside the landing root")
+    system, base = _storage(root)
+    folder, _, name = f"{base}/{target}".rpartition("/")
+    tmp = f"{folder}/_{name}.{uuid.uuid4().hex}.tmp"
     size = 0
-    try:
-        with opener(href) as src, open(tmp, "wb") as out:
-            while True:
-                block = src.read(chunk)
-                if not block:
-                    break
-                out.write(block)
-                size += len(block)
-        os.replace(tmp, dest)
-    finally:
-        if os.path.exists(tmp):
-            os.remove(tmp)
+    with opener(href) as src:
+        system.create_dir(folder, recursive=True)
+        try:
+            with system.open_output_stream(tmp, compression=None) as out:
+                while block := src.read(chunk):
+                    out.write(block)
+                    size += len(block)
+            system.move(tmp, f"{folder}/{name}")
+        except BaseException:
+            if system.get_file_info(tmp).type != fs.FileType.NotFound:
+                system.delete_file(tmp)
+            raise
     return size
 
 
@@ -64,18 +81,16 @@ def fetch_manifest(rows: DataFrame, root: str, opener: Opener | None = None,
     """Fetch every ``href`` of ``rows`` to ``<root>/<target>``; one status row per input row.
 
     ``status`` is 'ok' or the error text; ``bytes`` is the size written. ``opener`` maps a URL
-    to a readable binary stream (``urllib.request.urlopen`` by default, which also reads
-    ``file://`` URLs). The returned DataFrame is lazy: materialise it once.
+    to a readable binary stream (:func:`open_url` by default, which also reads ``file://`` URLs). The returned DataFrame is lazy: materialise it once.
     """
-    local = _local_root(root)
-    open_url = opener or urllib.request.urlopen
+    opener = opener or open_url
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for target, href in zip(batch["target"], batch["href"]):
                 try:
-                    n = _fetch_one(href, os.path.join(local, target), open_url, chunk)
+                    n = _fetch_one(href, root, target, opener, chunk)
                     out.append((target, href, n, "ok"))
                 except Exception as exc:  # a failed transfer is reported, not fatal
                     out.append((target, href, None, f"error: {exc}"))

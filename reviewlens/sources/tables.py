@@ -7,6 +7,7 @@ filters written as column expressions reach the scan as pushed filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -14,11 +15,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Give per-row work all cores when a scan arrives in fewer splits than there are cores.
 
     A small table stored as one row group is scanned by one task, and every parse before the
-    first shuffle would then run on one core. Large inputs already scan in many more splits
-    than cores and are returned unchanged, so they pay no extra shuffle.
+    first shuffle would then run on one core. The extra shuffle pays only where it brings several
+    times as many tasks, so any other input is returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 4 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)
 
@@ -53,18 +54,17 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "append") -> None:
     """Write Parquet split into ``column=value`` folders.
 
-    The rebalance hint clusters rows by the partition column so each task writes few files
+    The value also stays in the files as ``<column>_text``, because a folder name cannot tell an
+    empty text from NULL. The rebalance hint clusters rows by the partition column so each task writes few files
     per folder, and lets AQE split a hot value (one location holding a third of the rows)
     over several tasks instead of funnelling it through one writer.
     """
-    (df.hint("rebalance", column).write.partitionBy(column).mode(mode).parquet(path))
+    (df.withColumn(f"{column}_text", F.col(column)).hint("rebalance", column).write.mode(mode)
+     .option("partitionOverwriteMode", "static").partitionBy(column).parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned table with a declared schema, columns in the schema's order.
-
-    Declaring the schema keeps partition values as strings ('007' stays '007'); selecting
-    the columns afterwards moves the partition column back to its declared position.
-    """
-    names = [f.name for f in schema.fields]
-    return spark.read.schema(schema).parquet(path).select(*names)
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
+    """Read a table that :func:`write_partitioned` split by the text ``column``, as declared."""
+    stored = T.StructType([*schema.fields, T.StructField(f"{column}_text", T.StringType())])
+    rows = spark.read.schema(stored).parquet(path)
+    return rows.withColumn(column, F.col(f"{column}_text")).select(*schema.fieldNames())

@@ -3,12 +3,9 @@
 ``read_text_lines`` returns ``file_path, line_no, value, landed_at`` – the same shape as the
 stored line tables – so every job can run directly on a landing zone of exported files.
 
-Line numbers: a gzip file cannot be split, so each file is read start to end by one task.
-Within a task's partition the lines of a file arrive in order, so an Arrow-batched pass
-numbers them without any shuffle. Plain text files can be split between tasks, which would
-make per-file numbering ambiguous; such splits are detected and rejected, so results are
-either right or the job fails loudly (raise ``spark.sql.files.maxPartitionBytes`` above the
-largest plain file to read them).
+Line numbers: each task reads its piece of a file from start to end, so consecutive row ids number
+the lines of a piece. Counting the lines of every piece first then places the pieces of a large
+plain file one after the other; a gzip file is one piece.
 
 Spark's line reader drops a UTF-8 byte-order mark at the very start of a file, so a header
 written with one reads the same as one without; header removal compares each file with its
@@ -17,37 +14,10 @@ own line 1 and is unaffected.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Ship this module's code with the functions that run on executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TEXT_LINES = T.StructType([
-    T.StructField("file_path", T.StringType(), True),
-    T.StructField("line_no", T.IntegerType(), True),
-    T.StructField("value", T.StringType(), True),
-    T.StructField("landed_at", T.TimestampType(), True),
-    T.StructField("_split", T.LongType(), True),
-])
-
-
-def _number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen: dict[str, int] = {}
-    for batch in batches:
-        paths = batch["file_path"]
-        counts = paths.groupby(paths, sort=False).cumcount() + 1
-        offset = paths.map(lambda p: seen.get(p, 0))
-        batch = batch.assign(line_no=(counts + offset).astype("int32"))
-        for path, n in paths.value_counts(sort=False).items():
-            seen[path] = seen.get(path, 0) + int(n)
-        yield batch[["file_path", "line_no", "value", "landed_at", "_split"]]
 
 
 def read_text_lines(spark: SparkSession, paths: str | Iterable[str], root: str | None = None,
@@ -68,13 +38,13 @@ def read_text_lines(spark: SparkSession, paths: str | Iterable[str], root: str |
         F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("value"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("_split"))
-    numbered = raw.mapInPandas(_number_lines, TEXT_LINES)
-    split_error = F.raise_error(F.lit(
-        "a text file was split between tasks; line numbers would be ambiguous")).cast("int")
-    out = numbered.select("file_path",
-                          F.when(F.col("_split") > 0, split_error).otherwise(F.col("line_no")).alias("line_no"),
-                          "value", "landed_at")
+        F.col("_metadata.file_block_start").alias("_piece"), F.monotonically_increasing_id().alias("_id"))
+    pieces = raw.groupBy("file_path", "_piece").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    number = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    out = (raw.join(pieces, ["file_path", "_piece"])
+           .select("file_path", number.cast("int").alias("line_no"), "value", "landed_at"))
     if root:
         prefix = root.rstrip("/") + "/"
         start = F.locate(prefix, F.col("file_path"))

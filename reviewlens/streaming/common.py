@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlens.sources.tables import write_partitioned
+
 BATCH_COLUMN = "batch"
 
 
@@ -30,14 +33,14 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def batch_folder_writer(path: str, build: Callable[[DataFrame], DataFrame],
-                        partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+                        partition_by: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``build(batch)`` to ``<path>/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = build(batch)
-        writer = out.write.mode("overwrite")
+        out, folder = build(batch), f"{path}/{BATCH_COLUMN}={batch_id}"
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+            write_partitioned(out, folder, partition_by, mode="overwrite")
+        else:
+            out.write.mode("overwrite").parquet(folder)
     return write
 
 
@@ -49,6 +52,14 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch folders written by :func:`batch_folder_writer`, with the ``batch`` column."""
+    """All batch folders written by :func:`batch_folder_writer`, with the ``batch`` column.
+
+    Before the first batch there is no folder, which reads as no rows; any other fault is raised.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+    try:
+        return spark.read.schema(full).option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)

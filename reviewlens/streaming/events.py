@@ -2,13 +2,14 @@
 
 * :func:`start_event_ingest` appends every delivered line, parsed, to the event table with
   Spark's Parquet file sink, whose commit log makes the output exactly once.
-* :func:`start_event_counts` counts distinct events per symbol and minute of event time.
-  Deliveries that arrive more than ``late_minutes`` after the event are dropped; repeated
-  deliveries of one event are removed with streaming deduplication whose state expires with
-  the event-time watermark. The per-window counts are kept in streaming state and each
-  micro-batch writes the windows it changed; the newest version of a window is its count.
-* :func:`start_latest_trades` keeps the newest delivery of each trade in streaming state; the
-  rolling volume view aggregates those versions into sliding windows.
+* :func:`start_event_counts` stores the distinct timely events of every micro-batch, and
+  :func:`read_event_counts` counts them per symbol and minute of event time.
+* :func:`start_latest_trades` stores each micro-batch's newest delivery of every trade, and
+  :func:`rolling_volume` aggregates the newest of all into sliding windows.
+
+Deliveries that arrive more than ``late_minutes`` after their event are dropped. No other rule
+drops an event: the stored batches are the state, so files may be picked up in any order and days
+apart, and a delivery repeated in a later batch still counts once.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from reviewlens.functions.text import parse_utc_timestamp
 from reviewlens.operators import events as EV
@@ -31,8 +31,6 @@ DELIVERED_LINES = T.StructType([
     T.StructField("value", T.StringType(), True),
 ])
 LATE_MINUTES = 10
-# How far event time may run behind the newest event seen before its state is dropped.
-WATERMARK = "1 day"
 
 
 def event_streams(spark: SparkSession, csv_landing: str, json_landing: str,
@@ -66,80 +64,58 @@ def timely_events(rows: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFram
                     & (F.unix_micros("arrival") - F.unix_micros("ts") <= F.lit(limit_us)))
 
 
-def _key_columns() -> list[str]:
-    return list(EV.EVENT_KEY)
+EVENT_TIMES = T.StructType([T.StructField(c, T.StringType()) for c in EV.EVENT_KEY]
+                           + [T.StructField("ts", T.TimestampType())])
 
 
 def start_event_counts(spark: SparkSession, csv_landing: str, json_landing: str, out: str,
-                       checkpoint: str, files_per_trigger: int | None = None,
-                       watermark: str = WATERMARK) -> StreamingQuery:
-    """Distinct trades and quotes per (one-minute event-time window, symbol)."""
-    ev = timely_events(event_streams(spark, csv_landing, json_landing, files_per_trigger))
-    distinct = ev.withWatermark("ts", watermark).dropDuplicates(_key_columns() + ["ts"])
-    counts = (distinct.groupBy(F.window("ts", "1 minute"), "symbol")
-              .agg(F.count(F.when(F.col("rec_type") == "T", 1)).alias("n_trades"),
-                   F.count(F.when(F.col("rec_type") == "Q", 1)).alias("n_quotes")))
+                       checkpoint: str, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Store each micro-batch's distinct timely trades and quotes under ``out``."""
+    events = timely_events(event_streams(spark, csv_landing, json_landing, files_per_trigger))
+
     def build(batch: DataFrame) -> DataFrame:
-        return batch.select(F.col("window.start").alias("window_start"), "symbol", "n_trades", "n_quotes")
+        return batch.select(*EVENT_TIMES.fieldNames()).distinct()
 
-    return (counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out, build))
+    return (events.writeStream.foreachBatch(batch_folder_writer(out, build))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the highest batch (the newest version written)."""
-    cols = [c for c in rows.columns if c not in keys and c != "batch"]
-    g = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch").alias("_v"))
-    return g.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
-
-
-EVENT_COUNTS = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("n_trades", T.LongType()),
-    T.StructField("n_quotes", T.LongType()),
-])
+def read_event_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Distinct trades and quotes per (one-minute event-time window, symbol) stored so far."""
+    events = read_batches(spark, out, EVENT_TIMES).select(*EVENT_TIMES.fieldNames()).distinct()
+    counts = (events.groupBy(F.window("ts", "1 minute").alias("w"), "symbol")
+              .agg(F.count(F.when(F.col("rec_type") == "T", 1)).alias("n_trades"),
+                   F.count(F.when(F.col("rec_type") == "Q", 1)).alias("n_quotes")))
+    return counts.select(F.col("w.start").alias("window_start"), "symbol", "n_trades", "n_quotes")
 
 
-def read_event_counts(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        rows = read_batches(spark, out, EVENT_COUNTS)
-    except AnalysisException:
-        return spark.createDataFrame([], EVENT_COUNTS)
-    return _newest(rows, ["window_start", "symbol"])
+TRADE_VERSIONS = T.StructType(EVENT_TIMES.fields + [
+    T.StructField("arrival", T.TimestampType()), T.StructField("price", T.DoubleType()),
+    T.StructField("size", T.LongType())])
 
 
-LATEST_TRADES = T.StructType(
-    [T.StructField(c, T.StringType()) for c in EV.EVENT_KEY]
-    + [T.StructField("ts", T.TimestampType()), T.StructField("price", T.DoubleType()),
-       T.StructField("size", T.LongType()), T.StructField("arrival", T.TimestampType())])
+def _newest(trades: DataFrame) -> DataFrame:
+    """Per trade the delivery with the greatest arrival time, ties by price and size."""
+    newest = trades.groupBy(*EVENT_TIMES.fieldNames()).agg(F.max(F.struct("arrival", "price", "size")).alias("_v"))
+    return newest.select(*EVENT_TIMES.fieldNames(), "_v.*")
 
 
 def start_latest_trades(spark: SparkSession, csv_landing: str, json_landing: str, out: str,
-                        checkpoint: str, files_per_trigger: int | None = None,
-                        watermark: str = WATERMARK) -> StreamingQuery:
-    """Keep, per trade key, the timely delivery with the greatest arrival time."""
-    ev = timely_events(event_streams(spark, csv_landing, json_landing, files_per_trigger))
-    trades = (ev.where(F.col("rec_type") == "T")
+                        checkpoint: str, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Store each micro-batch's newest timely delivery of every trade under ``out``."""
+    events = timely_events(event_streams(spark, csv_landing, json_landing, files_per_trigger))
+    trades = (events.where(F.col("rec_type") == "T")
               .withColumn("price", as_decimal(F.col("trade_pr")))
               .withColumn("size", as_integer(F.col("bid_size")))
               .where(F.col("price").isNotNull() & F.col("size").isNotNull()))
-    newest = (trades.withWatermark("ts", watermark)
-              .groupBy(*_key_columns(), "ts")
-              .agg(F.max_by(F.struct("price", "size", "arrival"), "arrival").alias("_v"))
-              .select(*_key_columns(), "ts", "_v.price", "_v.size", "_v.arrival"))
-    return (newest.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out, lambda b: b))
+    return (trades.writeStream.foreachBatch(batch_folder_writer(out, _newest))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def rolling_volume(spark: SparkSession, out: str, minutes: int = 5) -> DataFrame:
     """Per (window start at every whole minute, symbol): trades, volume and VWAP over
     ``minutes``-long windows of event time, from the newest version of each trade."""
-    try:
-        rows = read_batches(spark, out, LATEST_TRADES)
-    except AnalysisException:
-        rows = spark.createDataFrame([], T.StructType(LATEST_TRADES.fields + [T.StructField("batch", T.LongType())]))
-    trades = _newest(rows, _key_columns() + ["ts"])
+    trades = _newest(read_batches(spark, out, TRADE_VERSIONS))
     w = F.window("ts", f"{minutes} minutes", "1 minute")
     g = trades.groupBy(w.alias("w"), "symbol").agg(
         F.count(F.lit(1)).alias("n_trades"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from reviewlens.functions.text import is_review_file, month_folder, utc_date
 from reviewlens.operators import reviews as R
@@ -40,17 +39,6 @@ FILE_STATS = T.StructType([
 LATE_DAYS = 60
 
 
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return read_batches(spark, path, schema)
-    except AnalysisException:
-        return _empty(spark, T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())]))
-
-
 # ------------------------------------------------------------------ clean-table ingestion
 
 def start_review_ingest(spark: SparkSession, landing: str, clean_path: str, checkpoint: str,
@@ -61,14 +49,15 @@ def start_review_ingest(spark: SparkSession, landing: str, clean_path: str, chec
     the last committed batch, and a replayed batch rewrites only its own folder.
     """
     stream = file_stream(spark, landing, LANDED_LINES, files_per_trigger)
-    writer = batch_folder_writer(clean_path, lambda b: R.clean_reviews(b), ["location"])
+    writer = batch_folder_writer(clean_path, R.clean_reviews, "location")
     return (stream.writeStream.foreachBatch(writer)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_ingested_reviews(spark: SparkSession, clean_path: str) -> DataFrame:
     """The clean table written by :func:`start_review_ingest`, with its declared columns."""
-    return _read(spark, clean_path, CLEAN_REVIEWS).select(*CLEAN_COLUMNS)
+    stored = T.StructType([*CLEAN_REVIEWS.fields, T.StructField("location_text", T.StringType())])
+    return read_batches(spark, clean_path, stored).withColumn("location", F.col("location_text")).select(*CLEAN_COLUMNS)
 
 
 # ------------------------------------------------------------------ per-file monitoring
@@ -112,7 +101,7 @@ def start_file_monitor(spark: SparkSession, landing: str, stats_path: str, late_
 
 def snapshot_counts(spark: SparkSession, stats_path: str) -> DataFrame:
     """Per (location, snapshot_month) of on-time files: files, valid and quarantined rows."""
-    stats = _read(spark, stats_path, FILE_STATS).where(~F.col("late"))
+    stats = read_batches(spark, stats_path, FILE_STATS).where(~F.col("late"))
     return stats.groupBy("location", "snapshot_month").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum("n_valid").alias("n_valid"),
@@ -122,12 +111,12 @@ def snapshot_counts(spark: SparkSession, stats_path: str) -> DataFrame:
 def late_files(spark: SparkSession, late_path: str) -> DataFrame:
     schema = T.StructType([T.StructField("file_path", T.StringType()),
                            T.StructField("landed_at", T.TimestampType())])
-    return _read(spark, late_path, schema).select("file_path", "landed_at")
+    return read_batches(spark, late_path, schema).select("file_path", "landed_at")
 
 
 def ingest_health(spark: SparkSession, stats_path: str) -> DataFrame:
     """Per UTC landing day: files, lines, quarantined rows and their share of body lines."""
-    stats = _read(spark, stats_path, FILE_STATS)
+    stats = read_batches(spark, stats_path, FILE_STATS)
     g = stats.groupBy(utc_date(F.col("landed_at")).alias("landed_day")).agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum("n_lines").alias("n_lines"),
