@@ -10,27 +10,20 @@ reviews, so only pairs of such words are generated and counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import DEFAULT_STOP_WORDS, normalised_words
 
 
-def _pairs(ws: Column) -> Column:
-    """All (a, b) with a before b in the sorted distinct array ``ws``."""
-    n = F.size(ws)
-    return F.when(n >= 2, F.flatten(F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.transform(F.slice(ws, i + 1, n - i),
-                              lambda b: F.struct(F.element_at(ws, i).alias("word_a"), b.alias("word_b"))))))
-
-
 def _pair_counts(flat: DataFrame, allowed: DataFrame) -> DataFrame:
     kept = flat.join(allowed, ["location", "word"])
     per_review = (kept.groupBy("location", "review_id")
                   .agg(F.array_sort(F.collect_list("word")).alias("ws")))
-    return (per_review.select("location", F.explode(_pairs(F.col("ws"))).alias("p"))
-            .groupBy("location", F.col("p.word_a").alias("word_a"), F.col("p.word_b").alias("word_b"))
+    # Each word meets those after it, so no row ever holds all pairs of a long review.
+    return (per_review.select("location", "ws", F.posexplode("ws").alias("_i", "word_a"))
+            .select("location", "word_a", F.explode(F.slice("ws", F.col("_i") + 2, F.size("ws"))).alias("word_b"))
+            .groupBy("location", "word_a", "word_b")
             .agg(F.count(F.lit(1)).alias("n_reviews")))
 
 
