@@ -178,3 +178,21 @@ def test_licence_notices_are_confirmed(spark, empty):
     found = {r.doc_id: (r.n_paragraphs, r.families) for r in licenses.scan_licenses(spark.createDataFrame(table, "doc_id int, text string")).collect()}
     assert found == {1: (2, ["GPL-2.0"]), 2: (1, []), 3: (0, []), 4: (0, []), 5: (2, ["CC-BY-NC-4.0", "MIT"]), 6: (1, [])}
     assert licenses.scan_licenses(empty).count() == 0
+
+
+def test_standard_headers_titles_and_tags_are_found(spark):
+    gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n#\n# More text follows here.")
+    mozilla = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+               " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */")
+    table = [("Some tool\n\n" + gnu.format("", 3), [(1, "GPL-3.0")]), (gnu.format("", 2), [(0, "GPL-2.0")]), (gnu.format("Lesser ", 3), [(0, "LGPL")]),
+             (gnu.format("Affero ", 3), [(0, "AGPL-3.0")]), (gnu.format("", 3).replace("\n# ", " "), [(0, "GPL-3.0")]), (mozilla, [(0, "MPL-2.0")]),
+             ("// SPDX-License-Identifier: MIT", [(0, "MIT")]), ("SPDX-License-Identifier: Apache-2.0\ncode", [(0, "Apache-2.0")]),
+             ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT", [(0, "GPL-2.0"), (0, "MIT")]),
+             ("MIT License\n\nCopyright (c) 2020 the authors", [(0, "MIT")]), ("  Apache License\n  Version 2.0, January 2004", [(0, "Apache-2.0")]),
+             ("GNU GENERAL PUBLIC LICENSE", [(0, "GPL")]), ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", [(0, "GPL-3.0")]),
+             ("Released under the MIT License.\nReleased under the MIT License.", [(0, "MIT"), (1, "MIT")]),
+             ("They read the MIT License\nand then the Apache License to their children.", []), ("Apache License\nVersion 1.1", [])]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(table)], "doc_id int, text string")
+    found = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in licenses.scan_licenses(frame).collect()}
+    assert found == {i: notices for i, (_, notices) in enumerate(table)}
