@@ -57,14 +57,33 @@ def fingerprint(record: Column) -> Column:
     return F.xxhash64(field_paths(record))
 
 
-def turns_of(record: Column, layout: Layout) -> Column:
-    """The turns of a variant that has this layout."""
+def outline(json: Column) -> Column:
+    """A record without its texts and repeated items: JSON with the same field paths, but small.
+
+    Variants have a largest size, so the field paths of large records can only be read this way.
+    """
+    bare = F.regexp_replace(F.regexp_replace(json, r"\\[^u]", "_"), r'("[^"]*+"\s*+:)|(")[^"]*+(")', "$1$2$3")
+    return F.array_join(F.array_distinct(F.split(bare, r"(?<=\}),")), ",")
+
+
+def _names(path: str) -> list[str]:
+    return path.removeprefix("$.").split(".")
+
+
+def _type_of(fields: dict) -> str:
+    """The type of a struct from names and their types, which can be such dictionaries again."""
+    return f"struct<{','.join(f'`{name}`:{_type_of(kind) if isinstance(kind, dict) else kind}' for name, kind in fields.items())}>"
+
+
+def turns_of(json: Column, layout: Layout) -> Column:
+    """The turns of a JSON record that has this layout, of any size; null if it is malformed."""
     def text(value: Column) -> Column:
         return F.coalesce(value, F.lit(""))
 
-    if not layout.turns:
-        return F.array(*[F.struct(F.lit(role).alias("role"), text(F.variant_get(record, path, "string")).alias("text"))
-                         for role, path in layout.fields])
+    def at(record: Column, path: str) -> Column:
+        for name in _names(path):
+            record = record.getField(name)
+        return record
 
     def turn(item: Column) -> Column:
         role = text(item[layout.role])
@@ -72,7 +91,22 @@ def turns_of(record: Column, layout: Layout) -> Column:
             role = F.when(item[layout.role] == name, known).otherwise(role)
         return F.struct(role.alias("role"), text(item[layout.text]).alias("text"))
 
-    return F.transform(F.variant_get(record, layout.turns, f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>"), turn)
+    def turns(record: Column) -> Column:
+        if layout.turns:
+            return F.transform(at(record, layout.turns), turn)
+        return F.array(*[F.struct(F.lit(role).alias("role"), text(at(record, path)).alias("text")) for role, path in layout.fields])
+
+    items = f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>"
+    fields: dict = {"_malformed": "string"}
+    for path, kind in [(layout.turns, items)] if layout.turns else [(path, "string") for _, path in layout.fields]:
+        *above, last = _names(path)
+        place = fields
+        for name in above:
+            place = place.setdefault(name, {})
+        place[last] = kind
+    # The reader refuses texts of more than 20 million characters unless told otherwise.
+    record = F.from_json(json, _type_of(fields), {"columnNameOfCorruptRecord": "_malformed", "maxStringLen": str(2 ** 31 - 1)})
+    return F.transform(F.array(record), lambda r: F.when(r["_malformed"].isNull(), turns(r)))[0]
 
 
 def canonical_turns(records: DataFrame, json: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
@@ -81,11 +115,10 @@ def canonical_turns(records: DataFrame, json: str = "record", layouts: tuple[Lay
     Null texts and roles become empty. ``turns`` is null where the text is no JSON or no layout
     has the record's fingerprint, so such records can be counted and a mapping added.
     """
-    record, found = F.col("_record"), F.lit(None).cast("array<struct<role:string,text:string>>")
+    found = F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in layouts:
-        found = F.when(F.col("_shape") == F.xxhash64(F.lit(layout.shape)), turns_of(record, layout)).otherwise(found)
-    return (records.withColumn("_record", F.try_parse_json(json)).withColumn("_shape", fingerprint(record))
-            .withColumn("turns", found).drop("_record", "_shape"))
+        found = F.when(F.col("_shape") == F.xxhash64(F.lit(layout.shape)), turns_of(F.col(json), layout)).otherwise(found)
+    return records.withColumn("_shape", fingerprint(F.try_parse_json(outline(F.col(json))))).withColumn("turns", found).drop("_shape")
 
 
 def escape(text: Column) -> Column:

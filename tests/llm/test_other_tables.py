@@ -6,6 +6,7 @@ import json
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reviewlens.llm import chat, vector_dedup, warc
 from reviewlens.session import work_dir
@@ -50,6 +51,18 @@ def test_chats_of_every_layout_read_back(spark):
     assert all(found[i].turns is None for i in (4, 5, 6))
 
 
+def test_chats_of_any_size_are_read(spark):
+    # Made up for the test: one very long text, and records that are malformed or escape their field names.
+    record = F.to_json(F.struct(F.lit('a "word": ').alias("prompt"), F.repeat(F.lit('{"b":1},\n'), F.col("n").cast("int")).alias("response")))
+    long = spark.createDataFrame([(2_400_000,)], "n long").select(F.lit(1).alias("conv_id"), record.alias("record"))
+    others = [(2, '{"pro\\u006dpt": 1.5, "response": null}'), (3, '{"prompt": "a\nb", "response": "c"}'), (4, '{"prompt": "a", "response": "c"')]
+    found = {r.conv_id: r for r in chat.format_conversations(long.union(spark.createDataFrame(others, "conv_id int, record string"))).collect()}
+    text = '{"b":1},\n' * 2_400_000
+    assert (found[1].n_turns, found[1].loss_chars, found[1].loss_sha256) == (2, len(text), hashlib.sha256(text.encode()).hexdigest())
+    assert found[2].n_turns == 2 and found[2].turns_sha256 == hashlib.sha256(b"user\n1.5\nassistant\n\n").hexdigest()
+    assert found[3].turns_sha256 is None and found[4].turns_sha256 is None
+
+
 def test_loser_tree_merges_any_number_of_runs():
     random.seed(1)
     for count in (0, 1, 2, 3, 5, 8, 13):
