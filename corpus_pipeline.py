@@ -19,13 +19,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest doc_id.
+    """Keep one row of each near-duplicate group: the one with the smallest doc_id, then text hash.
 
-    Rows without an id are kept, and so are all rows that repeat the smallest id.
+    Rows without an id come last. Of rows that agree in id and text, the one with the smallest
+    other columns stays. Null and empty texts are in no group, so all of them are kept.
     """
-    groups = ngram_join.near_duplicates(docs)
-    dropped = groups.where("component_id < doc_id").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = ngram_join.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    settled = store(groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("settled"))
+                    .agg((F.min("component_id") < F.col("doc_id")).alias("dropped"), F.count("*").alias("n"))
+                    .where("dropped or n > 1"), "settled-duplicates")
+    kept = docs.join(settled, key == F.col("settled"), "left_anti")
+    repeated = settled.where("not dropped")
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(*docs.columns)
+    first = docs.join(repeated, key == F.col("settled")).groupBy("settled").agg(F.min(row).alias("row"))
+    return kept.unionByName(first.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

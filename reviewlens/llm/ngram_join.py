@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reviewlens.llm.groups import by_task, comparison_tasks, connected, local_roots, task_tables
 from reviewlens.llm.text_hash import hash_words, mix, shingle_sets, spaced_word_bytes, text_blocks
@@ -68,7 +69,7 @@ def profile(docs: DataFrame, words: int) -> DataFrame:
             "parity": pa.nulls(len(rows), pa.binary()), "slot": pa.array(range(len(rows)), pa.int32()), "counts": pa.array(rows, pa.binary())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
     return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_shingles long, class long, parity binary, slot int, counts binary")
 
 

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from reviewlens.llm import decontaminate, licenses, mixing, ngram_join, repeated_text, token_files, toxicity
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -196,3 +197,14 @@ def test_standard_headers_titles_and_tags_are_found(spark):
     frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(table)], "doc_id int, text string")
     found = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in licenses.scan_licenses(frame).collect()}
     assert found == {i: notices for i, (_, notices) in enumerate(table)}
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    a, b, c, d, e = (text(seed, 100) for seed in range(20, 25))
+    table = [(1, a, "x"), (2, a, "x"), (2, b, "x"), (None, c, "y"), (None, c, "x"), (None, c + " more", "x"), (3, d, "x"), (3, d, "x"), (4, d, "x"),
+             (None, e, "x"), (5, e, "x"), (6, None, "x"), (6, None, "x"), (None, "", "x")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(table, "doc_id long, text string, source string"), "")
+    found = Counter(tuple(r) for r in kept.collect())
+    unnamed = [r for r in found if r[0] is None and r[1]]
+    assert len(unnamed) == 1 and unnamed[0] in {(None, c, "x"), (None, c + " more", "x")} and found.pop(unnamed[0]) == 1
+    assert found == Counter([(1, a, "x"), (2, b, "x"), (3, d, "x"), (5, e, "x"), (6, None, "x"), (6, None, "x"), (None, "", "x")])
