@@ -6,36 +6,39 @@ cut the two id lists into groups, and every A token is linked to every B token o
 links carry embeddings or teacher probabilities over from one vocabulary to the other; how many
 documents hold a link tells which B token usually stands for an A token.
 
-Both tokenizers always start a new token at a blank that follows a visible character. Texts are
-cut there, and each distinct stretch is encoded and aligned once per worker.
+Each list's end offsets are kept in a dictionary from offset to token, so the offsets that both lists
+have are an intersection of keys, whatever lies between them.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, count
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from reviewlens.llm.piece_memory import PieceMemory
 from reviewlens.llm.text_hash import text_blocks
 from reviewlens.session import map_batches, store
 
 #: Pairs of ids whose counts are sent to every executor, about 100 MB there; beyond it the counts
 #: are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
-#: Bytes of aligned stretches that a Python worker remembers in each of two generations.
-REMEMBERED_BYTES = 64 << 20
+#: Links written out at once, which bounds the memory that a text with huge groups takes.
+LINKS_AT_ONCE = 1 << 20
 
-#: Tokenizer B gives no token for a lone blank, so the last one of a text stays with its word.
-STRETCHES = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*(?: \Z)?|\s+")
+#: Where a byte-level vocabulary splits a text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of white space are more than the faster encoder's splitting can take.
+LONG_RUN = re.compile(r"\s{2000}")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -48,77 +51,101 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+def byte_level_encoding(file: str) -> tiktoken.Encoding:
+    """The BPE of a ``tokenizer.json`` whose ids follow the order of its merges, in a faster encoder.
+
+    Special tokens are left out, so their strings in a text are ordinary text.
+    """
+    with open(file, encoding="utf-8") as source:
+        model = json.load(source)
+    special, vocabulary, spelled = {token["content"] for token in model["added_tokens"]}, model["model"]["vocab"], byte_alphabet()
+    merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"the ids in {file} don't follow the order of its merges")
+    ranks = {bytes(spelled[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
+class Digits:
+    """Writes many numbers at once, each with a mark behind it."""
+
+    def __init__(self, count: int) -> None:
+        texts = [str(i).encode() for i in range(count)]
+        self.width = len(texts[-1]) + 1
+        self.table = np.frombuffer(b"".join(text.ljust(self.width) for text in texts), np.uint8).reshape(count, self.width)
+        self.sizes = np.array([len(text) for text in texts])
+
+    def write(self, numbers: np.ndarray, marks: np.ndarray) -> str:
+        letters, sizes = self.table[numbers], self.sizes[numbers]
+        letters[np.arange(len(numbers)), sizes] = marks
+        return letters[np.arange(self.width) <= sizes[:, None]].tobytes()[:-1].decode()
+
+
 class Aligner:
-    """Aligns stretches of text between two tokenizers."""
+    """Aligns the tokens of two tokenizers in whole texts."""
 
     def __init__(self, file_a: str, file_b: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a, self.b = Tokenizer.from_file(file_a), SentencePieceProcessor(model_file=file_b)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        spelled = byte_alphabet()
-        self.bytes_a = {i: bytes(spelled[c] for c in token) if all(c in spelled for c in token) else token.encode()
-                        for token, i in self.a.get_vocab().items()}
-        pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.bytes_b = {i: bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i, piece in pieces}
-        self.memory = PieceMemory(REMEMBERED_BYTES)
-
-    def align(self, stretches: list[str]) -> Iterator[tuple | None]:
-        """For stretches that start with a blank: (A tokens, B tokens, groups, their text, linked
-        pairs, how often each is linked), or None where a tokenizer doesn't spell the text."""
-        for low in range(0, len(stretches), 10_000):
-            some = stretches[low:low + 10_000]
-            found_a = self.a.encode_batch_fast(some, add_special_tokens=False)
-            found_b = self.b.encode([stretch[1:] for stretch in some], num_threads=1)
-            for stretch, a, ids_b in zip(some, found_a, found_b, strict=True):
-                yield self._aligned(stretch.encode(), a.ids, ids_b)
-
-    def _aligned(self, text: bytes, ids_a: list[int], ids_b: list[int]) -> tuple | None:
-        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if b"".join(parts_a) != text or b"".join(parts_b) != text:
-            return None
-        groups, links, times = [], [], []
-        for some_a, some_b in shared_groups(ids_a, parts_a, ids_b, parts_b):
-            if len(some_a) == len(some_b) == 1:
-                groups.append(f"{some_a[0]}|{some_b[0]}")
-                links.append(some_a[0] << 32 | some_b[0])
-                times.append(1)
-                continue
-            groups.append(f"{','.join(map(str, some_a))}|{','.join(map(str, some_b))}")
-            times_b = Counter(some_b) if len(some_b) > 1 else {some_b[0]: 1}
-            for a, times_a in Counter(some_a).items() if len(some_a) > 1 else ((some_a[0], 1),):
-                links.extend([a << 32 | b for b in times_b])
-                times.extend([times_a * n for n in times_b.values()])
-        return len(ids_a), len(ids_b), len(groups), ";".join(groups), array("q", links).tobytes(), array("q", times).tobytes()
-
-    def align_texts(self, texts: list[str]) -> Iterator[tuple]:
-        """Per text what :meth:`align` gives, with distinct pairs; zeros where it has no tokens."""
-        cut = [STRETCHES.findall(" " + text) if text else [] for text in texts]
-        known = self.memory.learn(set(chain.from_iterable(cut)), self.align, lambda value: 250 + len(value[3]) + 2 * len(value[4]) if value else 0)
-        for stretches in cut:
-            found = [known[stretch] for stretch in stretches]
-            if not found or None in found:
-                yield 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-                continue
-            n_a, n_b, n_groups, groups, pairs, times = zip(*found, strict=True)
-            each, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-            total = np.bincount(place, np.frombuffer(b"".join(times), np.int64), len(each)).astype(np.int64)
-            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), each, total
-
-
-def shared_groups(ids_a: list[int], parts_a: list[bytes], ids_b: list[int], parts_b: list[bytes]) -> Iterator[tuple[list[int], list[int]]]:
-    """Cut both id lists at the byte offsets where a token of each ends."""
-    def ends(parts: Iterable[bytes]) -> dict[int, int]:
-        return dict(zip(accumulate(map(len, parts)), count(1), strict=False))
-
-    ends_a, ends_b = ends(parts_a), ends(parts_b)
-    low_a = low_b = 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        high_a, high_b = ends_a[end], ends_b[end]
-        yield ids_a[low_a:high_a], ids_b[low_b:high_b]
-        low_a, low_b = high_a, high_b
+        self.file_a, self.a, self.b = file_a, byte_level_encoding(file_a), SentencePieceProcessor(model_file=file_b)
+        self.sizes_a = np.array([len(self.a.decode_single_token_bytes(i)) for i in range(self.a.n_vocab)])
+        pieces = enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
+        self.bytes_b = [bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces]
+        self.sizes_b = np.array(list(map(len, self.bytes_b)))
+        self.digits = Digits(max(self.a.n_vocab, len(self.bytes_b)))
+
+    def encode_a(self, text: str) -> list[int]:
+        if not LONG_RUN.search(text):
+            return self.a.encode_ordinary(text)
+        slower = Tokenizer.from_file(self.file_a)
+        slower.encode_special_tokens = True
+        return slower.encode(text, add_special_tokens=False).ids
+
+    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
+        """A tokens, B tokens, groups, the groups as text, distinct linked pairs and how often each is
+        linked; zeros where a tokenizer doesn't spell the text."""
+        spaced, nothing = " " + text, np.zeros(0, np.int64)
+        if not text:
+            return 0, 0, 0, "", nothing, nothing
+        ids_a, ids_b = self.encode_a(spaced), self.b.encode(text)
+        if b"".join(map(self.bytes_b.__getitem__, ids_b)) != spaced.encode():  # A can spell every text
+            return 0, 0, 0, "", nothing, nothing
+        ids = np.array(ids_a), np.array(ids_b)
+        highs = shared_ends(self.sizes_a[ids[0]], self.sizes_b[ids[1]])
+        return len(ids_a), len(ids_b), len(highs[0]), self._written(ids, highs), *linked_pairs(ids, highs)
+
+    def _written(self, ids: tuple[np.ndarray, np.ndarray], highs: tuple[np.ndarray, np.ndarray]) -> str:
+        """The groups in order: ``5,6|9;7|10,11``."""
+        (ids_a, ids_b), (high_a, high_b) = ids, highs
+        numbers, marks = np.empty(len(ids_a) + len(ids_b), np.int64), np.full(len(ids_a) + len(ids_b), ord(","), np.uint8)
+        # Each A token stands behind the B tokens of earlier groups, each B token behind the A tokens of its own.
+        numbers[np.arange(len(ids_a)) + np.repeat(np.r_[0, high_b[:-1]], np.diff(high_a, prepend=0))] = ids_a
+        numbers[np.arange(len(ids_b)) + np.repeat(high_a, np.diff(high_b, prepend=0))] = ids_b
+        marks[high_a + np.r_[0, high_b[:-1]] - 1] = ord("|")
+        marks[high_a + high_b - 1] = ord(";")
+        return self.digits.write(numbers, marks)
+
+
+def shared_ends(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each list stand before each byte offset at which tokens of both end."""
+    ends_a, ends_b = (dict(zip(np.cumsum(sizes).tolist(), count(1), strict=False)) for sizes in (sizes_a, sizes_b))
+    shared = sorted(ends_a.keys() & ends_b.keys())
+    return tuple(np.fromiter(map(ends.__getitem__, shared), np.int64, len(shared)) for ends in (ends_a, ends_b))
+
+
+def linked_pairs(ids: tuple[np.ndarray, np.ndarray], highs: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Link every A token to every B token of its group: distinct pairs and how often each is linked."""
+    sizes_a, sizes_b = (np.diff(high, prepend=0) for high in highs)
+    before = np.cumsum(sizes_a * sizes_b)
+    pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for low in range(0, int(before[-1]), LINKS_AT_ONCE):
+        link = np.arange(low, min(low + LINKS_AT_ONCE, before[-1]))
+        group = np.searchsorted(before, link, "right")
+        link -= before[group] - sizes_a[group] * sizes_b[group]
+        a = ids[0][highs[0][group] - sizes_a[group] + link // sizes_b[group]]
+        b = ids[1][highs[1][group] - sizes_b[group] + link % sizes_b[group]]
+        each, place = np.unique(np.r_[pairs, a << 32 | b], return_inverse=True)
+        times = np.bincount(place, np.r_[times, np.ones(len(link))], len(each)).astype(np.int64)
+        pairs = each
+    return pairs, times
 
 
 #: One aligner per Python worker and pair of tokenizers.
@@ -139,7 +166,7 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
             _aligners[files] = Aligner(*files)
         for batch in batches:
             for first, texts in text_blocks(batch["text"]):
-                n_a, n_b, n_groups, groups, pairs, times = zip(*_aligners[files].align_texts(texts.to_pylist()), strict=True)
+                n_a, n_b, n_groups, groups, pairs, times = zip(*map(_aligners[files].align, texts.to_pylist()), strict=True)
                 starts = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
                 lists = (pa.ListArray.from_arrays(starts, np.concatenate(values)) for values in (pairs, times))
                 yield pa.record_batch([batch["doc_id"].slice(first, len(texts)), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)),
