@@ -123,8 +123,7 @@ def _scan(docs: DataFrame, index: Broadcast, keep: list[str], first: bool) -> Da
                     names=[*keep, "n_words", "spans", "items"])
 
     span_type = pa.list_(pa.struct({name: pa.int32() for name in ("first", "last", "start", "length")}))
-    ddl = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema.fields)
-    return map_batches(docs, scan, f"{ddl}, {_FOUND}")
+    return map_batches(docs, scan, StructType([*schema.fields, *StructType.fromDDL(_FOUND).fields]))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -134,9 +133,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
     count. To the columns in ``keep`` (by default all) this adds ``n_words``, ``spans`` (number of
     the first and last word and the place in the text, in characters) and ``items`` (sorted ids
     of benchmark items with an occurring window). Null and empty texts have no words. An empty
-    benchmark finds nothing.
+    benchmark finds nothing. Columns of the added names that are there already are replaced.
     """
-    keep = keep or docs.columns
+    keep = [name for name in keep or docs.columns if name not in ("n_words", "spans", "items")]
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = size // INDEX_CHARACTERS + 1

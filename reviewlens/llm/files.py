@@ -26,6 +26,14 @@ def create(folder: str, name: str) -> BinaryIO:
     return system.open_output_stream(f"{path}/{name}", compression=None)
 
 
+def one_task_each(files: DataFrame) -> DataFrame:
+    """Deal out a list of distinct files (``file``) to about as many tasks.
+
+    The number is given because Spark merges partitions as short as these into one otherwise.
+    """
+    return files.repartition(max(files.count(), 1), "file")
+
+
 def before_part(rows: DataFrame, amount: str) -> DataFrame:
     """``before, earlier``: for part ``before``, the sum of ``amount`` over all rows of smaller parts.
 

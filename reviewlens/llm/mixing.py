@@ -108,8 +108,8 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...], max_repeats: int) -> tup
     return sized, plan
 
 
-def _repeats(hash_: Column) -> Column:
-    return F.size(F.filter("thresholds", lambda t: hash_ < t))
+def _repeats(hash_: Column, thresholds: str = "thresholds") -> Column:
+    return F.size(F.filter(thresholds, lambda t: hash_ < t))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -130,8 +130,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as :func:`mix_sources` says."""
     _, plan = plan_mix(docs, weights, max_repeats)
-    plan = plan.select(F.col("s").alias("_source"), "thresholds")
-    chosen = docs.join(plan, docs["source"].eqNullSafe(plan["_source"])).withColumn("_repeats", _repeats(_hash()))
+    plan = plan.select(F.col("s").alias("_source"), F.col("thresholds").alias("_thresholds"))
+    chosen = docs.join(plan, docs["source"].eqNullSafe(plan["_source"])).withColumn("_repeats", _repeats(_hash(), "_thresholds"))
     return (chosen.where("_repeats > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
             .select(*[docs[name] for name in docs.columns]))
 

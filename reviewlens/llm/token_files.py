@@ -23,15 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.files import before_part, create, locate
+from reviewlens.llm.files import before_part, create, locate, one_task_each
+from reviewlens.llm.piece_memory import PieceMemory
 from reviewlens.llm.text_hash import text_blocks
 from reviewlens.session import map_batches, store, work_dir
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 2
-#: Distinct pieces of text whose ids a Python worker remembers.
-CACHED_PIECES = 700_000
+#: Bytes of text pieces and their ids that a Python worker remembers in each of two generations.
+REMEMBERED_BYTES = 24 << 20
 
 _SPACE = " \t-\r\x85\xa0  -     　"
 #: Cuts a text only where the byte-level pre-tokenizer always starts a new token: around runs of
@@ -43,32 +44,33 @@ PIECES = re.compile(rf" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[{_SPACE}.,!?]|
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once.
 
-    Frequent words make up most of a corpus, so remembering their ids saves most of the work.
-    Special tokens' strings inside a text are ordinary text.
+    Frequent words make up most of a corpus, so remembering their ids saves most of the work. A text
+    that holds the string of a special token gets that token's id there, unless ``special`` is false.
     """
 
-    def __init__(self, tokenizer_file: str) -> None:
+    def __init__(self, tokenizer_file: str, special: bool = True) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.tokenizer.encode_special_tokens = not special
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()] if special else []
+        self.special = re.compile("|".join(names)) if names else None
+        self.memory = PieceMemory(REMEMBERED_BYTES)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        for low in range(0, len(texts), 10_000):
+            for found in self.tokenizer.encode_batch_fast(texts[low:low + 10_000], add_special_tokens=False):
+                yield np.array(found.ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [PIECES.findall(text) for text in texts]
-        needed = set().union(*pieces)
-        if len(self.known) + len(needed) > CACHED_PIECES:
-            self.known = {}
-        new = [piece for piece in needed if piece not in self.known]
-        for low in range(0, len(new), 10_000):
-            part = new[low:low + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(found.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.uint32) for text in pieces]
+        # Special tokens end the text around them, which cutting at blanks would miss.
+        pieces = [[text] if self.special and self.special.search(text) else PIECES.findall(text) for text in texts]
+        known = self.memory.learn(set().union(*pieces), self._encode)
+        return [np.frombuffer(b"".join(map(known.__getitem__, text)), np.uint32) for text in pieces]
 
 
-#: One encoder per Python worker, so its memory of pieces serves all tasks of the worker.
-_encoders: dict[str, PieceEncoder] = {}
+#: One encoder per Python worker and tokenizer, so its memory of pieces serves all tasks of the worker.
+_encoders: dict[tuple[str, bool], PieceEncoder] = {}
 
 
 class _SequenceFile:
@@ -116,19 +118,20 @@ class _SequenceFile:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID,
-                      sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
+                      sequence_length: int = SEQUENCE_LENGTH, special: bool = True) -> DataFrame:
     """Encode ``doc_id, text`` into token files under ``folder`` and return their index.
 
     The index has one row per document: ``part`` (number of its file in corpus order), ``file``,
     ``row`` (its place in the file), ``doc_id``, ``start`` (ids of all documents before it) and
     ``n_tokens``, which counts the end id. Null text is empty: only its end id is written. Rows
     that share a doc_id follow each other, ordered by a hash of their text. An empty table gives
-    an empty index and no file with sequences.
+    an empty index and no file with sequences. With ``special`` false, strings of special tokens in
+    a text are ordinary text.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_file not in _encoders:
-            _encoders[tokenizer_file] = PieceEncoder(tokenizer_file)
-        encoder = _encoders[tokenizer_file]
+        if (tokenizer_file, special) not in _encoders:
+            _encoders[tokenizer_file, special] = PieceEncoder(tokenizer_file, special)
+        encoder = _encoders[tokenizer_file, special]
         top = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         part, file, row = TaskContext.get().partitionId(), None, 0
         for batch in batches:
@@ -153,7 +156,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     rows = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     kind = docs.schema["doc_id"].dataType.simpleString()
     index = store(map_batches(rows, write, f"part int, file string, row long, doc_id {kind}, n_tokens long"), "token-index")
-        # Files are ordered by part; within one, a running sum places each document.
+    # Files are ordered by part; within one, a running sum places each document.
     within = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     return (index.withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
             .join(before_part(index, "n_tokens"), F.col("part") == F.col("before"))
@@ -195,7 +198,7 @@ def tokenize_table(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = work_dir(docs.sparkSession, "token-files")
     index = write_token_files(docs, tokenizer_file, folder)
-    files = index.select("part", "file").distinct().repartition("part")
+    files = one_task_each(index.select("part", "file").distinct())
     found = read_token_files(files, folder)
     return (found.join(index.drop("n_tokens"), ["part", "row"])
             .select("doc_id", "start", "n_tokens", "ids_crc32", "file"))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from reviewlens.llm.text_hash import Words, alphanumeric_word_bytes, hash_words, mix, text_blocks
 from reviewlens.session import map_batches
@@ -191,9 +191,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
 
     ``labels`` (``doc_id, toxic``) teaches from its rows that are not held out. Null and empty
     texts get the score of a text without telling stems. Without any toxic label nothing can be
-    learned and all scores are 0.
+    learned and all scores are 0. A column ``score`` that is there already is replaced.
     """
-    keep = keep or docs.columns
+    keep = [name for name in keep or docs.columns if name != "score"]
     sample = learning_rows(docs, labels)
     stems, lexicons, prior = learn_stems(sample)
     if not prior:
@@ -236,9 +236,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
                 kept = batch.slice(low, len(texts)).select(keep)
                 yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], names=[*keep, "score"])
 
-    schema = StructType([docs.schema[name] for name in keep])
-    ddl = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema.fields)
-    return map_batches(docs.select(*keep, *({"text"} - set(keep))), score, f"{ddl}, score double")
+    schema = StructType([*(docs.schema[name] for name in keep), StructField("score", DoubleType())])
+    return map_batches(docs.select(*keep, *({"text"} - set(keep))), score, schema)
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.files import before_part, create, locate
+from reviewlens.llm.files import before_part, create, locate, one_task_each
 from reviewlens.session import map_batches, store, work_dir
 
 #: Captures whose time is unknown carry this date.
@@ -256,7 +256,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive the whole ``pages`` table, read it back and place each capture in the history."""
     folder = work_dir(spark, "archives")
     runs = write_archives(spark.read.parquet(f"{root}/pages.parquet"), folder)
-    found = read_archives(runs.select("file").distinct().repartition("file"), folder)
+    found = read_archives(one_task_each(runs.select("file").distinct()), folder)
     history = merge_history(runs).select("file", "at", "url_key", "position")
     return (found.join(history, ["file", "at"])
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position"))

@@ -147,7 +147,6 @@ def test_token_files_hold_every_id(docs, empty):
 
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found = token_files.tokenize_table(docs).orderBy("start").collect()
     start = 0
     ids = {(r[0], r[1]): tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [2] for r in rows()}
@@ -158,6 +157,19 @@ def test_token_files_hold_every_id(docs, empty):
         start += r.n_tokens
     assert [r.doc_id or -1 for r in found] == sorted(r.doc_id or -1 for r in found) or found[0].doc_id is None
     assert token_files.tokenize_table(empty).count() == 0
+    for special in (True, False):  # strings of special tokens, also next to blanks, which cuts would tear off them
+        tokenizer.encode_special_tokens = not special
+        texts = ["a  <|endoftext|>  b", "<|endoftext|>", "end<|endoftext|>ing, <|endoftex", "plain  text"]
+        encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), special)
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_many_files_are_read_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.llm.files import one_task_each
+    files = spark.createDataFrame([(f"{i}.arrow",) for i in range(40)], "file string").distinct()
+    assert one_task_each(files).select(F.spark_partition_id()).distinct().count() > 10
 
 
 def test_toxicity_learns_from_labels_and_scores_the_rest(spark, empty):
