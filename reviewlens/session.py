@@ -17,6 +17,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Applications whose executors already have this package.
 _shipped: set[str] = set()
@@ -87,7 +88,7 @@ def store(df: DataFrame, job: str = "table") -> DataFrame:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` for functions of this package.
 
     The package's modules are sent to the executors once per application, so workers can import
