@@ -77,6 +77,5 @@ def acquire_datasets_flat(spark: SparkSession, root: str, landing_root: str | No
     the last one is the file that remains.
     """
     rows = A.flat_downloads(links(spark, root))
-    ordered = rows.repartition("target").sortWithinPartitions("target", "page_id", "pos")
-    fetch_and_record(ordered, landing_root or work_dir(spark, "landing"), work_dir(spark, "fetch_status"), opener)
+    fetch_and_record(rows, landing_root or work_dir(spark, "landing"), work_dir(spark, "fetch_status"), opener, order=("page_id", "pos"))
     return rows

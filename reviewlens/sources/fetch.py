@@ -76,12 +76,15 @@ def _fetch_one(href: str, root: str, target: str, opener: Opener, chunk: int) ->
     return size
 
 
-def fetch_manifest(rows: DataFrame, root: str, opener: Opener | None = None,
-                   parallelism: int | None = None, chunk: int = 1 << 20) -> DataFrame:
+def fetch_manifest(rows: DataFrame, root: str, opener: Opener | None = None, parallelism: int | None = None,
+                   order: tuple[str, ...] = (), chunk: int = 1 << 20) -> DataFrame:
     """Fetch every ``href`` of ``rows`` to ``<root>/<target>``; one status row per input row.
 
     ``status`` is 'ok' or the error text; ``bytes`` is the size written. ``opener`` maps a URL
-    to a readable binary stream (:func:`open_url` by default, which also reads ``file://`` URLs). The returned DataFrame is lazy: materialise it once.
+    to a readable binary stream (:func:`open_url` by default, which also reads ``file://`` URLs).
+    ``parallelism`` tasks share the transfers, by default four per core, since they mostly wait. Rows
+    with the same target go to one task, which fetches them by the columns of ``order``, so the last
+    one remains. The returned DataFrame is lazy: materialise it once.
     """
     opener = opener or open_url
 
@@ -96,20 +99,19 @@ def fetch_manifest(rows: DataFrame, root: str, opener: Opener | None = None,
                     out.append((target, href, None, f"error: {exc}"))
             yield pd.DataFrame(out, columns=["target", "href", "bytes", "status"])
 
-    src = rows.select("target", "href")
-    if parallelism:
-        src = src.repartition(parallelism)
-    return src.mapInPandas(run, FETCH_STATUS)
+    tasks = parallelism or 4 * rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.repartition(tasks, "target").sortWithinPartitions("target", *order)
+    return dealt.select("target", "href").mapInPandas(run, FETCH_STATUS)
 
 
 def fetch_and_record(rows: DataFrame, root: str, status_path: str, opener: Opener | None = None,
-                     parallelism: int | None = None) -> DataFrame:
+                     parallelism: int | None = None, order: tuple[str, ...] = ()) -> DataFrame:
     """Fetch all rows once, store the status table at ``status_path`` and return it.
 
     Storing the status is the single action that runs the transfers, so every row is fetched
     exactly once per run however the status is queried afterwards.
     """
-    fetch_manifest(rows, root, opener, parallelism).write.mode("overwrite").parquet(status_path)
+    fetch_manifest(rows, root, opener, parallelism, order).write.mode("overwrite").parquet(status_path)
     return rows.sparkSession.read.schema(FETCH_STATUS).parquet(status_path)
 
 
