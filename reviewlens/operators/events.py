@@ -52,8 +52,8 @@ def _classified(cls: Column, values: dict[str, Column]) -> list[Column]:
     return out
 
 
-def parse_events_csv(lines: DataFrame) -> DataFrame:
-    """CSV lines to ``file_path, line_no`` and the thirteen event columns.
+def parse_events_csv(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """CSV lines to ``file_path, line_no``, the columns in ``keep`` and the thirteen event columns.
 
     Field 2 decides: 'T' with at least 9 fields is a trade, 'Q' with at least 11 a quote;
     further fields are ignored and anything else is class 'B'. Text is kept as delivered.
@@ -74,7 +74,7 @@ def parse_events_csv(lines: DataFrame) -> DataFrame:
         "ask_pr": F.when(is_quote, F.get(f, 9)),
         "ask_size": F.when(is_quote, F.get(f, 10)),
     }
-    return lines.select("file_path", "line_no", *_classified(cls, values))
+    return lines.select("file_path", "line_no", *(keep or []), *_classified(cls, values))
 
 
 def _without_exponent(number: Column) -> Column:
@@ -116,8 +116,8 @@ def _missing(required: list[str], keys: Column) -> Column:
     return F.array_sort(F.array_except(F.array(*[F.lit(k) for k in required]), keys))
 
 
-def parse_events_json(lines: DataFrame) -> DataFrame:
-    """JSON lines to ``file_path, line_no`` and the thirteen event columns.
+def parse_events_json(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """JSON lines to ``file_path, line_no``, the columns in ``keep`` and the thirteen event columns.
 
     ``event_type`` 'T' needs every trade key and 'Q' every quote key; the trade's ``size``
     goes to ``bid_size``. Anything else is class 'B' with twelve NULLs.
@@ -137,7 +137,7 @@ def parse_events_json(lines: DataFrame) -> DataFrame:
         "ask_pr": F.when(is_quote, rec["ask_pr"]),
         "ask_size": F.when(is_quote, rec["ask_size"]),
     }
-    return lines.select("file_path", "line_no", *_classified(cls, values))
+    return lines.select("file_path", "line_no", *(keep or []), *_classified(cls, values))
 
 
 def json_required_keys(lines: DataFrame) -> DataFrame:
@@ -184,3 +184,29 @@ def latest_event_versions(events: DataFrame) -> DataFrame:
               .groupBy(*EVENT_KEY)
               .agg(F.max(F.struct(*order)).alias("_v"), F.count(F.lit(1)).alias("n_rows")))
     return latest.select(*EVENT_KEY, *[F.col("_v")[c].alias(c) for c in order], "n_rows")
+
+
+def kept_events(events_with_files: DataFrame) -> DataFrame:
+    """The line that each trade or quote is kept from, with its event columns.
+
+    The version is the one that :func:`latest_event_versions` keeps; of several lines with that
+    version, the one with the smallest (file_path, line_no). Both steps reduce rows before they move.
+    """
+    version = ["arrival_tm", "trade_pr", "bid_pr", "bid_size", "ask_pr", "ask_size"]
+    rows = (events_with_files.where(F.col("partition").isin("T", "Q")).groupBy(*EVENT_KEY, *version)
+            .agg(F.min(F.struct("file_path", "line_no")).alias("place")))
+    kept = rows.groupBy(*EVENT_KEY).agg(F.max(F.struct(*version, "place")).alias("v"))
+    return kept.select(*EVENT_KEY, *[F.col(f"v.{c}") for c in version], "v.place.*")
+
+
+def delivery_accounts(events_with_files: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per delivery day and exchange of the file paths, what became of every delivered line."""
+    segment = lambda n: F.get(F.split("file_path", "/"), n - 1)
+    place = [segment(3).alias("delivery_day"), segment(4).alias("exchange")]
+    kind = F.col("partition")
+    files = events_with_files.groupBy("file_path").agg(F.count("*").alias("n_lines"), F.count(F.when(kind == "B", 1)).alias("n_bad"))
+    from_files = kept.groupBy("file_path").agg(F.count(F.when(F.col("rec_type") == "T", 1)).alias("n_trades"),
+                                               F.count(F.when(F.col("rec_type") == "Q", 1)).alias("n_quotes"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_lines", "n_bad", "n_trades", "n_quotes")]
+    return (files.join(from_files, "file_path", "left").groupBy(*place).agg(F.count("*").alias("n_files"), *sums)
+            .withColumn("n_superseded", F.expr("n_lines - n_bad - n_trades - n_quotes")))

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions.joins import join_same
 from reviewlens.functions.text import parse_utc_timestamp
+from reviewlens.operators.events import latest_event_versions
 
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGER = r"^[+-]?[0-9]+$"
@@ -100,14 +102,17 @@ def trade_moving_average(trades: DataFrame, minutes: int = 30, chunk_minutes: in
                    ).otherwise(F.array(F.struct(F.col("_chunk").alias("c"), F.lit(False).alias("halo"))))
     spread = t.withColumn("_home", F.explode(homes))
     # Each price is added at its time and taken off again just after the window: one running sum
-    # then serves every trade, however many a busy symbol has. Decimals keep the sum from drifting.
+    # then serves every trade, however many a busy symbol has. Decimals keep the sum from drifting;
+    # the whole part and the rest of a price are summed apart, so that neither large nor small prices get lost.
     steps = spread.withColumn("_step", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumn(
         "_at", F.when(F.col("_step") == 1, F.col("ts_us")).otherwise(F.col("ts_us") + span_us + 1))
     w = (Window.partitionBy("symbol", "trade_dt", F.col("_home.c"))
          .orderBy("_at").rangeBetween(Window.unboundedPreceding, 0))
-    total = F.sum(F.col("price").cast("decimal(24,8)") * F.col("_step")).over(w)
+    whole = F.col("price").try_cast("decimal(38,0)")
+    rest = F.coalesce(F.col("price") - whole.cast("double"), F.lit(0.0)).cast("decimal(38,24)")
+    total = sum(F.sum(F.when(F.col("_step") == 1, part).otherwise(-part)).over(w).cast("double") for part in (whole, rest))
     priced = F.sum(F.when(F.col("price").isNotNull(), F.col("_step"))).over(w)
-    with_avg = (steps.withColumn("mov_avg_pr", F.when(priced > 0, total.cast("double") / priced))
+    with_avg = (steps.withColumn("mov_avg_pr", F.when(priced > 0, total / priced))
                 .where(~F.col("_home.halo") & (F.col("_step") == 1)))
     untimed = (trades.where(F.col("ts_us").isNull())
                .withColumn("mov_avg_pr", F.lit(None).cast("double")))
@@ -192,7 +197,7 @@ def quote_trade_context(quote_rows: DataFrame, moving: DataFrame, closes: DataFr
           .rowsBetween(Window.unboundedPreceding, -1))
     carried = (carry_rows.withColumn("_before", F.last("_chunk_last", ignorenulls=True).over(wc))
                .where(F.col("_k") == 0).select("symbol", "trade_dt", "_chunk", "_before"))
-    found = (scanned.join(carried, ["symbol", "trade_dt", "_chunk"], "left")
+    found = (join_same(scanned, carried, ["symbol", "trade_dt", "_chunk"], "left")
              .withColumn("_t", F.coalesce("_last", "_before")))
     # Quotes whose time does not parse have no earlier trade.
     untimed = (q.where(F.col("ts_us").isNull())
@@ -201,7 +206,7 @@ def quote_trade_context(quote_rows: DataFrame, moving: DataFrame, closes: DataFr
                        F.lit(None).cast("struct<p:double,m:double>").alias("_t")))
     rows = found.select("symbol", "trade_dt", "_quote", "_t").unionByName(untimed)
     prior = _prior_close_by_day(closes, quote_rows.select("symbol", "trade_dt").distinct())
-    out = rows.join(prior, ["symbol", "trade_dt"], "left")
+    out = join_same(rows, prior, ["symbol", "trade_dt"], "left")
     return out.select(
         "trade_dt", "symbol", F.col("_quote.exchange").alias("exchange"),
         F.col("_quote.event_tm").alias("event_tm"), F.col("_quote.event_seq_nb").alias("event_seq_nb"),
@@ -212,6 +217,81 @@ def quote_trade_context(quote_rows: DataFrame, moving: DataFrame, closes: DataFr
         (F.col("_quote.ask") - F.col("prior_close")).alias("ask_move"))
 
 
+def _quotes_in_force(trades: DataFrame, quote_rows: DataFrame, chunk_minutes: int) -> DataFrame:
+    """Each trade (``symbol, trade_dt, ts_us, trade``) with the last quote of every exchange up to it.
+
+    Exchanges that never quote the symbol that day give no row. Trades are copied to the exchanges
+    that do, and both are scanned per exchange and time chunk; a trade without an earlier quote in its
+    chunk takes the last one of an earlier chunk.
+    """
+    day, chunk_us = ["symbol", "trade_dt"], chunk_minutes * 60 * MICROS_PER_SECOND
+    place = [*day, "exchange", "_chunk"]
+    q = quote_rows.select(*place[:-1], _chunk_of(F.col("ts_us"), chunk_us).alias("_chunk"), "ts_us", "seq", F.struct("bid", "ask").alias("_quote"))
+    marks = join_same(trades, q.select(*place[:-1]).distinct(), day).withColumn("_chunk", _chunk_of(F.col("ts_us"), chunk_us))
+    rows = q.unionByName(marks, allowMissingColumns=True)
+    upto = (Window.partitionBy(*place).orderBy("ts_us", F.col("trade").isNotNull(), "seq", "_quote")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = rows.withColumn("_quote", F.last("_quote", ignorenulls=True).over(upto)).where("trade is not null")
+    # One row per chunk: its own last quote, and through the window that of the chunks before it.
+    last = rows.groupBy(*place).agg(F.max(F.when(F.col("_quote").isNotNull(), F.struct("ts_us", "seq", "_quote"))).alias("_last"))
+    before = Window.partitionBy(*place[:-1]).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*place, F.last("_last", ignorenulls=True).over(before)["_quote"].alias("_before"))
+    return join_same(found, carried, place).select(*day, "trade", F.coalesce("_quote", "_before").alias("quote"))
+
+
+def trade_execution_quality(latest: DataFrame, chunk_minutes: int = 60) -> DataFrame:
+    """Per (trade_dt, symbol): how far trades were priced from the best quotes in force.
+
+    In force are each exchange's last quote at or before the trade. ``n_quoted`` trades had one,
+    ``n_inside`` of them were priced between best bid and best ask. ``effective_spread`` is twice the
+    distance from the middle of the two, weighted by trade size. Prices are compared as decimals of
+    up to 20 digits before and 18 behind the point.
+    """
+    exact = lambda text: F.when(text.rlike(DECIMAL), text.try_cast("decimal(38,18)"))
+    valid = valid_trades(latest).where("ts_us is not null").withColumn("id", F.struct("exchange", "event_tm", "event_seq_nb"))
+    trades = valid.select("symbol", "trade_dt", "ts_us", F.struct("id", exact(F.col("trade_pr")).alias("price"), "size").alias("trade"))
+    quoted = (quotes(latest).withColumn("bid", exact(F.col("bid_pr"))).withColumn("ask", exact(F.col("ask_pr")))
+              .where("bid is not null and ask is not null and ts_us is not null"))
+    best = (_quotes_in_force(trades, quoted, chunk_minutes).where("quote is not null").groupBy("symbol", "trade_dt", "trade")
+            .agg(F.max("quote.bid").alias("bid"), F.min("quote.ask").alias("ask")))
+    price, size = F.col("trade.price"), F.col("trade.size")
+    apart = F.abs((price - F.col("bid")).cast("double") + (price - F.col("ask")).cast("double"))
+    rated = best.groupBy("trade_dt", "symbol").agg(
+        F.count("*").alias("n_quoted"), F.count(F.when((F.col("bid") <= price) & (price <= F.col("ask")), 1)).alias("n_inside"),
+        F.sum(apart * size).alias("_paid"), F.sum(size).alias("_size"))
+    counts = valid.groupBy("trade_dt", "symbol").agg(F.count("*").alias("n_trades"))
+    zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (join_same(counts, rated, ["trade_dt", "symbol"], "left")
+            .select("trade_dt", "symbol", "n_trades", zero("n_quoted"), zero("n_inside"),
+                    F.when(F.col("_size") != 0, F.col("_paid") / F.col("_size")).alias("effective_spread")))
+
+
+def restated_trade_figures(events: DataFrame, published_at: str = " 17:00") -> DataFrame:
+    """Daily trading figures that differ between their publication and now.
+
+    Published figures know the versions that had arrived, as text, before their trade_dt followed by
+    ``published_at``; so later lines never change them. One row per (trade_dt, symbol, exchange) with a
+    difference in number of trades, volume, turnover or close; a side without a valid trade is NULL.
+    """
+    names, key = ["trades", "volume", "turnover", "close"], ["trade_dt", "symbol", "exchange"]
+
+    def figures(rows: DataFrame, prefix: str) -> DataFrame:
+        trades = valid_trades(latest_event_versions(rows)).withColumn("exact", F.col("trade_pr").try_cast("decimal(38,10)"))
+        last = F.when(F.col("ts").isNotNull(), F.struct("ts", "seq"))
+        return trades.groupBy(*key).agg(F.count("*").alias(f"{prefix}trades"), F.sum("size").alias(f"{prefix}volume"),
+                                        F.sum(F.col("exact") * F.col("size").cast("decimal(18,0)")).alias(f"{prefix}turnover"),
+                                        F.max_by("exact", last).alias(f"{prefix}close"))
+
+    known = events.where(F.col("arrival_tm") < F.concat("trade_dt", F.lit(published_at)))
+    # Both sets as rows of one table: grouping treats NULL keys alike, which a full join would not.
+    both = figures(known, "published_").unionByName(figures(events, "final_"), allowMissingColumns=True)
+    columns = [f"{prefix}{name}" for name in names for prefix in ("published_", "final_")]
+    joined = both.groupBy(*key).agg(*[F.max(c).alias(c) for c in columns])
+    same = [F.col(f"published_{name}").eqNullSafe(F.col(f"final_{name}")) for name in names]
+    return joined.where(~(same[0] & same[1] & same[2] & same[3])).select(*key, *[
+        F.col(c).cast("double" if c.endswith(("turnover", "close")) else "long").alias(c) for c in columns])
+
+
 def bid_ask_spread_daily(quote_rows: DataFrame) -> DataFrame:
     """Per (trade_dt, symbol, exchange): quotes, valid quotes, mean and widest spread, mean mid."""
     valid = F.col("bid").isNotNull() & F.col("ask").isNotNull() & (F.col("ask") >= F.col("bid"))

@@ -64,16 +64,20 @@ def all_clean_reviews(spark: SparkSession, root: str) -> DataFrame:
 def ingest_reviews(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Quarterly ingestion: last quarter's review files appended to a new clean table.
 
-    ``as_of`` picks the quarter (the one before as_of's quarter). When omitted, the run
-    covers the most recent quarter that has snapshot folders in the landing zone.
+    ``as_of`` picks the quarter (the one before as_of's quarter) and is today by default.
     """
     lines = tables.review_lines(spark, root)
-    day = _as_date(as_of) or R.latest_quarter_as_of(lines)
+    day = _as_date(as_of) or _dt.date.today()
     clean_path = work_dir(spark, "clean_reviews")
     write_clean_reviews(R.ingest_quarter(lines, day), clean_path)
     return read_clean_reviews(spark, clean_path)
 
 
+def ingest_newest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`ingest_reviews` as it ran after the newest quarter that has snapshot folders."""
+    return ingest_reviews(spark, root, R.latest_quarter_as_of(tables.review_lines(spark, root)))
+
+
 def _summary_job(spark: SparkSession, root: str, preset: str) -> DataFrame:
     clean_path = work_dir(spark, "clean_reviews")
     write_clean_reviews(all_clean_reviews(spark, root), clean_path)

@@ -6,6 +6,7 @@ filters written as column expressions reach the scan as pushed filters.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,8 +52,9 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_files").select("path", "length", "modification_time")
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "append") -> None:
-    """Write Parquet split into ``column=value`` folders.
+def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "append", only_touched: bool = False) -> None:
+    """Write Parquet split into ``column=value`` folders; when overwriting with ``only_touched``, folders
+    without new rows stay.
 
     The value also stays in the files as ``<column>_text``, because a folder name cannot tell an
     empty text from NULL. The rebalance hint clusters rows by the partition column so each task writes few files
@@ -60,7 +62,7 @@ def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "append
     over several tasks instead of funnelling it through one writer.
     """
     (df.withColumn(f"{column}_text", F.col(column)).hint("rebalance", column).write.mode(mode)
-     .option("partitionOverwriteMode", "static").partitionBy(column).parquet(path))
+     .option("partitionOverwriteMode", "dynamic" if only_touched else "static").partitionBy(column).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
@@ -68,3 +70,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, colum
     stored = T.StructType([*schema.fields, T.StructField(f"{column}_text", T.StringType())])
     rows = spark.read.schema(stored).parquet(path)
     return rows.withColumn(column, F.col(f"{column}_text")).select(*schema.fieldNames())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been stored at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True

@@ -21,16 +21,19 @@ from pyspark.sql import functions as F
 
 
 def read_text_lines(spark: SparkSession, paths: str | Iterable[str], root: str | None = None,
-                    name_glob: str | None = None) -> DataFrame:
+                    name_glob: str | None = None, line_end: str | None = None) -> DataFrame:
     """Lines of the text files under ``paths`` with file path, 1-based line number and the
     file's modification time as ``landed_at``.
 
     ``root`` is stripped from the front of each file path so paths read like
     ``<yyyy-mm>/<file>``; ``name_glob`` keeps only file names matching it (for example
     ``?*reviews.csv.gz``). Month selection is done with the path itself, e.g. a brace glob
-    ``landing/{2023-10,2023-11,2023-12}/``.
+    ``landing/{2023-10,2023-11,2023-12}/``. Lines end at a line feed, a carriage return or both, or
+    only at ``line_end``. Folders below ``paths`` are read too.
     """
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("recursiveFileLookup", "true")
+    if line_end:
+        reader = reader.option("lineSep", line_end)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     sources = [paths] if isinstance(paths, str) else list(paths)
