@@ -52,6 +52,10 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_files").select("path", "length", "modification_time")
 
 
+def guest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "guest_reviews").select("review_id", "listing_id", "location", "date", "comments")
+
+
 def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "append", only_touched: bool = False) -> None:
     """Write Parquet split into ``column=value`` folders; when overwriting with ``only_touched``, folders
     without new rows stay.
