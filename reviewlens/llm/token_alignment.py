@@ -117,9 +117,10 @@ class Aligner:
         (ids_a, ids_b), (high_a, high_b) = ids, highs
         numbers, marks = np.empty(len(ids_a) + len(ids_b), np.int64), np.full(len(ids_a) + len(ids_b), ord(","), np.uint8)
         # Each A token stands behind the B tokens of earlier groups, each B token behind the A tokens of its own.
-        numbers[np.arange(len(ids_a)) + np.repeat(np.r_[0, high_b[:-1]], np.diff(high_a, prepend=0))] = ids_a
-        numbers[np.arange(len(ids_b)) + np.repeat(high_a, np.diff(high_b, prepend=0))] = ids_b
-        marks[high_a + np.r_[0, high_b[:-1]] - 1] = ord("|")
+        size_a, size_b = _steps(high_a), _steps(high_b)
+        numbers[np.arange(len(ids_a)) + np.repeat(high_b - size_b, size_a)] = ids_a
+        numbers[np.arange(len(ids_b)) + np.repeat(high_a, size_b)] = ids_b
+        marks[high_a + high_b - size_b - 1] = ord("|")
         marks[high_a + high_b - 1] = ord(";")
         return self.digits.write(numbers, marks)
 
@@ -131,21 +132,28 @@ def shared_ends(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, n
     return tuple(np.fromiter(map(ends.__getitem__, shared), np.int64, len(shared)) for ends in (ends_a, ends_b))
 
 
+def _steps(highs: np.ndarray) -> np.ndarray:
+    """By how much each value exceeds the one before it."""
+    steps = highs.copy()
+    steps[1:] -= highs[:-1]
+    return steps
+
+
 def linked_pairs(ids: tuple[np.ndarray, np.ndarray], highs: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Link every A token to every B token of its group: distinct pairs and how often each is linked."""
-    sizes_a, sizes_b = (np.diff(high, prepend=0) for high in highs)
-    before = np.cumsum(sizes_a * sizes_b)
-    pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for low in range(0, int(before[-1]), LINKS_AT_ONCE):
-        link = np.arange(low, min(low + LINKS_AT_ONCE, before[-1]))
-        group = np.searchsorted(before, link, "right")
-        link -= before[group] - sizes_a[group] * sizes_b[group]
-        a = ids[0][highs[0][group] - sizes_a[group] + link // sizes_b[group]]
-        b = ids[1][highs[1][group] - sizes_b[group] + link % sizes_b[group]]
-        each, place = np.unique(np.r_[pairs, a << 32 | b], return_inverse=True)
-        times = np.bincount(place, np.r_[times, np.ones(len(link))], len(each)).astype(np.int64)
-        pairs = each
-    return pairs, times
+    size_a, size_b = map(_steps, highs)
+    low_a, low_b, links = highs[0] - size_a, highs[1] - size_b, size_a * size_b
+    after = np.cumsum(links)
+    found = []
+    for low in range(0, int(after[-1]), LINKS_AT_ONCE):
+        high = min(low + LINKS_AT_ONCE, int(after[-1]))
+        group = np.repeat(np.arange(len(links)), np.clip(after, low, high) - np.clip(after - links, low, high))
+        a, b = np.divmod(np.arange(low, high) - (after - links)[group], size_b[group])
+        found.append(np.unique(ids[0][low_a[group] + a] << 32 | ids[1][low_b[group] + b], return_counts=True))
+    if len(found) == 1:
+        return found[0]
+    pairs, place = np.unique(np.concatenate([pairs for pairs, _ in found]), return_inverse=True)
+    return pairs, np.bincount(place, np.concatenate([times for _, times in found]), len(pairs)).astype(np.int64)
 
 
 #: One aligner per Python worker and pair of tokenizers.

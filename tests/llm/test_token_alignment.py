@@ -4,6 +4,7 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -75,3 +76,11 @@ def test_memory_keeps_frequent_pieces_within_its_limit():
         known = memory.learn({"often", f"rare {i}"}, work)
         assert known["often"] == "OFTEN" and known[f"rare {i}"] == f"RARE {i}"
     assert asked.count("often") == 1 and len(memory.known) + len(memory.older) < 250
+
+
+def test_many_links_are_counted_in_steps(monkeypatch):
+    ids, highs = (np.arange(9) % 4, np.arange(7) % 3), (np.array([1, 5, 9]), np.array([3, 4, 7]))
+    whole = T.linked_pairs(ids, highs)
+    monkeypatch.setattr(T, "LINKS_AT_ONCE", 2)
+    steps = T.linked_pairs(ids, highs)
+    assert whole[1].sum() == 3 + 4 + 12 and all((a == b).all() for a, b in zip(whole, steps, strict=True))
