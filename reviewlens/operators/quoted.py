@@ -56,7 +56,7 @@ def _scan_state(rows: DataFrame, keys: list[str], order: str, flip: Column, cons
 
 
 def line_start_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add ``starts_inside`` (a quoted field is open when the line starts) to file lines."""
+    """Add ``starts_inside`` and ``ends_inside`` (a quoted field is open when the line starts or ends)."""
     # A line without any quote keeps the state (code 2); only lines with quotes need the
     # state machine, so only they are sent to Python.
     quoted = F.col("value").contains('"')
@@ -95,23 +95,32 @@ def line_start_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
     # the block's start state, flipped by the parity of the flips before them.
     inherited = _xor(F.col("_block_start"), _odd(F.col("_flips_incl") - flip.cast("long")))
     start_in = F.when(F.coalesce(F.col("_has_const_before"), F.lit(0)) == 1, F.col("_state")).otherwise(inherited)
-    return joined.withColumn("starts_inside", start_in).drop(
+    joined = joined.withColumn("starts_inside", start_in)
+    return joined.withColumn("ends_inside", F.when(const, const_val).otherwise(_xor(F.col("starts_inside"), flip))).drop(
         "_code", "_state", "_has_const_before", "_block_start", "_flips_incl")
 
 
 def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per CSV record: file_path, line_no of its first line, text (lines joined by \\n)."""
+    """One row per CSV record: file_path, line_no of its first line, text (lines joined by \\n).
+
+    A quote that is never closed makes all the rest of its file one record. Only the first line of such
+    a record is kept, which is enough to reject it, so a stray quote never gathers a file.
+    """
     s = line_start_states(lines, block_lines)
     begins = ~F.col("starts_inside")
     w_blk = (Window.partitionBy("file_path", "_blk").orderBy("line_no")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     s = s.withColumn("_rec_local", F.max(F.when(begins, F.col("line_no"))).over(w_blk))
     last_begin = (s.groupBy("file_path", "_blk")
-                  .agg(F.max(F.when(begins, F.col("line_no"))).alias("_blk_last")))
+                  .agg(F.max(F.when(begins, F.col("line_no"))).alias("_blk_last"),
+                       F.max(F.struct("line_no", "ends_inside")).alias("_end")))
+    unclosed = (last_begin.groupBy("file_path").agg(F.max("_end")["ends_inside"].alias("_open"), F.max("_blk_last").alias("_open_from"))
+                .where("_open").drop("_open"))
     w_prev = (Window.partitionBy("file_path").orderBy("_blk")
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = last_begin.withColumn("_carry", F.max("_blk_last").over(w_prev)).select("file_path", "_blk", "_carry")
-    s = s.join(carry, ["file_path", "_blk"], "left")
+    s = s.join(carry, ["file_path", "_blk"], "left").join(unclosed, "file_path", "left")
+    s = s.where(F.col("_open_from").isNull() | (F.col("line_no") <= F.col("_open_from")))
     s = s.withColumn("_rec", F.coalesce("_rec_local", "_carry", F.lit(1)))
     recs = (s.groupBy("file_path", F.col("_rec").alias("line_no"))
             .agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_lines"),

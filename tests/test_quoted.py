@@ -135,3 +135,12 @@ def test_fast_scanner_agrees_with_character_rules(data_dir):
             assert ends_inside_quotes(v, start == "quoted") == (state == "quoted"), v
         state, fields = _char_machine(v, "start")
         assert split_record(v) == (None if state == "quoted" else fields), v
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark):
+    fp = "indata/2023-01/cove-reviews.csv.gz"
+    body = [HEADER, "1,10,2023-01-02,7,Ann,fine", '2,11,2023-01-02,7,Bo,"never closed'] + [f"{i},{i},2023-01-02,7,Cy,lost" for i in range(3, 3000)]
+    lines = spark.createDataFrame([(fp, i + 1, v, None) for i, v in enumerate(body)],
+                                  "file_path string, line_no int, value string, landed_at timestamp")
+    assert [r.review_id for r in Q.parse_reviews_quoted(lines, block_lines=100).collect()] == [10]
+    assert rows(Q.quarantined_records(lines, block_lines=100)) == [(fp, 3, body[2], "unterminated_quote")]
