@@ -12,6 +12,7 @@ have are an intersection of keys, whatever lies between them.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -75,10 +76,10 @@ class Digits:
         self.table = np.frombuffer(b"".join(text.ljust(self.width) for text in texts), np.uint8).reshape(count, self.width)
         self.sizes = np.array([len(text) for text in texts])
 
-    def write(self, numbers: np.ndarray, marks: np.ndarray) -> str:
+    def write(self, numbers: np.ndarray, marks: np.ndarray) -> bytes:
         letters, sizes = self.table[numbers], self.sizes[numbers]
         letters[np.arange(len(numbers)), sizes] = marks
-        return letters[np.arange(self.width) <= sizes[:, None]].tobytes()[:-1].decode()
+        return letters[np.arange(self.width) <= sizes[:, None]].tobytes()[:-1]
 
 
 class Aligner:
@@ -99,20 +100,20 @@ class Aligner:
         slower.encode_special_tokens = True
         return slower.encode(text, add_special_tokens=False).ids
 
-    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
+    def align(self, text: str) -> tuple[int, int, int, bytes, np.ndarray, np.ndarray]:
         """A tokens, B tokens, groups, the groups as text, distinct linked pairs and how often each is
         linked; zeros where a tokenizer doesn't spell the text."""
         spaced, nothing = " " + text, np.zeros(0, np.int64)
         if not text:
-            return 0, 0, 0, "", nothing, nothing
+            return 0, 0, 0, b"", nothing, nothing
         ids_a, ids_b = self.encode_a(spaced), self.b.encode(text)
         if b"".join(map(self.bytes_b.__getitem__, ids_b)) != spaced.encode():  # A can spell every text
-            return 0, 0, 0, "", nothing, nothing
+            return 0, 0, 0, b"", nothing, nothing
         ids = np.array(ids_a), np.array(ids_b)
         highs = shared_ends(self.sizes_a[ids[0]], self.sizes_b[ids[1]])
         return len(ids_a), len(ids_b), len(highs[0]), self._written(ids, highs), *linked_pairs(ids, highs)
 
-    def _written(self, ids: tuple[np.ndarray, np.ndarray], highs: tuple[np.ndarray, np.ndarray]) -> str:
+    def _written(self, ids: tuple[np.ndarray, np.ndarray], highs: tuple[np.ndarray, np.ndarray]) -> bytes:
         """The groups in order: ``5,6|9;7|10,11``."""
         (ids_a, ids_b), (high_a, high_b) = ids, highs
         numbers, marks = np.empty(len(ids_a) + len(ids_b), np.int64), np.full(len(ids_a) + len(ids_b), ord(","), np.uint8)
@@ -128,7 +129,7 @@ class Aligner:
 def shared_ends(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each list stand before each byte offset at which tokens of both end."""
     ends_a, ends_b = (dict(zip(np.cumsum(sizes).tolist(), count(1), strict=False)) for sizes in (sizes_a, sizes_b))
-    shared = sorted(ends_a.keys() & ends_b.keys())
+    shared = [end for end in ends_a if end in ends_b]  # in order, as the keys were added in order
     return tuple(np.fromiter(map(ends.__getitem__, shared), np.int64, len(shared)) for ends in (ends_a, ends_b))
 
 
@@ -160,13 +161,14 @@ def linked_pairs(ids: tuple[np.ndarray, np.ndarray], highs: tuple[np.ndarray, np
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
-def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
+def align_tokens(docs: DataFrame, file_a: str, file_b: str, digest: bool = False) -> DataFrame:
     """``doc_id, text`` to ``doc_id, n_a, n_b, n_groups, groups, pairs, times``, one row per row.
 
     ``groups`` lists A and B ids in order, such as ``5,6|9;7|10,11``. ``pairs`` holds each distinct
     linked pair once, as ``(A id << 32) + B id``, and ``times`` how often its tokens are linked.
     Texts that are null or empty, or that a tokenizer changes, have no tokens: zeros and empty
-    lists. Texts of any length are aligned whole.
+    lists. Texts of any length are aligned whole. With ``digest``, ``groups`` is the SHA-256 of that list
+    instead, which is far shorter than the text; without tokens it is empty either way.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (file_a, file_b)
@@ -176,9 +178,10 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
             for first, texts in text_blocks(batch["text"]):
                 n_a, n_b, n_groups, groups, pairs, times = zip(*map(_aligners[files].align, texts.to_pylist()), strict=True)
                 starts = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
+                said = [hashlib.sha256(some).hexdigest() if some else "" for some in groups] if digest else [some.decode() for some in groups]
                 lists = (pa.ListArray.from_arrays(starts, np.concatenate(values)) for values in (pairs, times))
                 yield pa.record_batch([batch["doc_id"].slice(first, len(texts)), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)),
-                                       pa.array(groups, pa.string()), *lists],
+                                       pa.array(said, pa.string()), *lists],
                                       names=["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -205,9 +208,8 @@ def rate_alignment(docs: DataFrame, file_a: str | None = None, file_b: str | Non
     """
     folder = os.environ.get("TOKENIZER_DIR", "")
     file_a, file_b = file_a or os.path.join(folder, "byte_bpe_50k.json"), file_b or os.path.join(folder, "piece_bpe_32k.model")
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     about = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
-    aligned = store(align_tokens(docs, file_a, file_b).withColumn("groups_sha256", digest)
+    aligned = store(align_tokens(docs, file_a, file_b, digest=True).withColumnRenamed("groups", "groups_sha256")
                     .withColumn("row", F.monotonically_increasing_id()).select(*about, "pairs", "times"), "aligned")
     counts = store(pair_counts(aligned), "pair-counts")
     if counts.count() <= BROADCAST_PAIRS:
