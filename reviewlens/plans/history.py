@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import quoted as Q
 from reviewlens.operators import reviews as R
 from reviewlens.operators import snapshots as S
+from reviewlens.operators import versions as V
 from reviewlens.operators import words as W
 from reviewlens.session import store, work_dir
 from reviewlens.sources import tables
@@ -90,6 +91,31 @@ def review_changes(spark: SparkSession, root: str) -> DataFrame:
     return S.review_changes(quoted_rows(spark, root))
 
 
+def load_snapshots(spark: SparkSession, path: str, landing: DataFrame, reviews: DataFrame) -> None:
+    """Fit landed snapshots into the history stored at ``path``, rewriting only their locations.
+
+    A run that was interrupted can be repeated: the same snapshots replace themselves.
+    """
+    known = spark.createDataFrame([], V.RUNS)
+    if tables.exists(spark, path):
+        known = (tables.read_partitioned(spark, path, known.schema, "location")
+                 .join(landing.select("location").distinct(), "location", "left_semi"))
+    fitted = store(V.fit_snapshots(known, landing, reviews), "review-runs")  # the table can't be read while it is replaced
+    tables.write_partitioned(fitted, path, "location", mode="overwrite", only_touched=True)
+
+
+def review_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store every version of each review with the snapshots that showed it, and return the history.
+
+    Snapshots that landed in order are loaded first, then those that landed after a newer one.
+    """
+    landed, parsed = store(V.landed_snapshots(tables.review_lines(spark, root))), quoted_rows(spark, root)
+    path = work_dir(spark, "review-history")
+    for landing in (landed.where("not late"), landed.where("late")):
+        load_snapshots(spark, path, landing, parsed)
+    return tables.read_partitioned(spark, path, spark.createDataFrame([], V.RUNS).schema, "location").where("review_id is not null")
+
+
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return S.approx_distinct_by(quoted_rows(spark, root), "location", "reviewer_id", "est_reviewers")
 

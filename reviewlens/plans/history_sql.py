@@ -105,6 +105,30 @@ FROM ordered o JOIN firsts f USING (review_id)
 GROUP BY o.review_id HAVING count(DISTINCT o.val) > 1
 """
 
+REVIEW_HISTORY_SQL = r"""
+WITH snapshots AS (
+  SELECT location, month, row_number() OVER (PARTITION BY location ORDER BY month) AS nth,
+         lead(month) OVER (PARTITION BY location ORDER BY month) AS next_month
+  FROM (SELECT DISTINCT left(string_split(file_path, '/')[-1], -15) AS location, string_split(file_path, '/')[-2] AS month
+        FROM review_lines WHERE string_split(file_path, '/')[-1] LIKE '_%reviews.csv.gz')
+),
+shown AS (
+  SELECT q.*, s.nth, s.next_month, row(q.listing_id, q.date, q.reviewer_id, q.reviewer_name, q.comments) AS version
+  FROM quoted_reviews q JOIN snapshots s ON s.location = q.location AND s.month = q.snapshot_month
+  WHERE q.review_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY q.location, q.review_id, q.snapshot_month ORDER BY q.file_path DESC, q.line_no DESC) = 1
+),
+marked AS (
+  SELECT *, CASE WHEN lag(nth) OVER w = nth - 1 AND lag(version) OVER w IS NOT DISTINCT FROM version THEN 0 ELSE 1 END AS begins
+  FROM shown WINDOW w AS (PARTITION BY location, review_id ORDER BY nth)
+),
+runs AS (SELECT *, sum(begins) OVER (PARTITION BY location, review_id ORDER BY nth) AS run FROM marked)
+SELECT location, review_id, min(snapshot_month) AS from_month, arg_max(row(next_month), nth)[1] AS to_month,
+       any_value(version)[1] AS listing_id, any_value(version)[2] AS date, any_value(version)[3] AS reviewer_id,
+       any_value(version)[4] AS reviewer_name, any_value(version)[5] AS comments
+FROM runs GROUP BY location, review_id, run
+"""
+
 TOP_WORDS_NORMALISED_SQL = r"""
 WITH areas AS (SELECT listing_id, min(location) AS area FROM quoted_reviews
                WHERE listing_id IS NOT NULL GROUP BY listing_id),
