@@ -1,19 +1,17 @@
 """Near-duplicate vectors found with spherical-cap filters.
 
-A filter is a direction; a vector passes it if the cosine between them exceeds a threshold, that
-is, if it lies in the cap around it. The threshold is each vector's own: it lets a fixed number of
-directions through. Near vectors share caps, others seldom do. Directions are products of a
-random code: one short code word for each half of the coordinates. So millions of directions need
-few code words, and the filters that a vector passes are decoded from the best words of its halves
-without trying every direction. Vectors are joined on filters and each pair is verified by its
-cosine.
+A filter is a direction; a vector passes it if the cosine between them reaches a threshold, that
+is, if it lies in the cap around it. Near vectors share caps, others seldom do. Directions are
+products of a random code: one short code word for each half of the coordinates. So millions of
+directions need few code words, and all filters that a vector passes are decoded from the scores of
+its halves without trying every direction. Vectors are joined on filters and each pair is verified
+by its cosine.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +22,32 @@ from reviewlens.llm.groups import by_task, comparison_tasks, connected, local_ro
 from reviewlens.session import map_batches, store
 
 SIMILAR = 0.93
-#: Filters that a vector passes. In simulations of 64 coordinates two vectors right at the threshold
-#: of similarity missed each other in under 0.3 % of cases, and those at 0.97 never.
-FILTERS_PASSED = 20
 #: Vectors that share a filter on average; more vectors get more filters.
 VECTORS_PER_FILTER = 64
 #: Vectors that one task compares at most.
 COMPARED = 1000
 
 
+def filters_passed(vectors: int) -> int:
+    """Filters that a vector passes at least, and about 1.5 times as many on average.
+
+    Caps get smaller in larger tables, so near vectors share less of them and need more. In
+    simulations of 64 coordinates, two vectors right at the threshold of similarity missed each other
+    in 0.0 % of cases among 10,000 and among a million vectors, and in 0.6 % among 100 million.
+    """
+    return max(20, round(4 * math.log10(max(vectors, 1)) + 4))
+
+
 class CapFilters:
-    """Filter directions for vectors of ``width`` coordinates, the same in every task and run."""
+    """Filter directions for vectors of ``width`` coordinates, the same in every task and run.
+
+    The threshold is where random vectors pass ``least`` filters. A vector in a thinly covered
+    direction has a lower one of its own that lets as many through.
+    """
 
     def __init__(self, width: int, vectors: int, seed: int = 7) -> None:
-        words = max(16, math.ceil(math.sqrt(vectors * FILTERS_PASSED / VECTORS_PER_FILTER)))
+        self.least = filters_passed(vectors)
+        words = max(16, math.ceil(math.sqrt(vectors * self.least / VECTORS_PER_FILTER)))
         random = np.random.default_rng(seed)
         self.cut = width // 2
         self.codes = []
@@ -46,22 +56,37 @@ class CapFilters:
             self.codes.append(code / np.linalg.norm(code, axis=1, keepdims=True) / math.sqrt(2))
         # The i-th and j-th best words of the halves can only be among the best n products if
         # i * j <= n: the i * j products of words at least as good are no worse.
-        best = min(words, FILTERS_PASSED)
-        self.ranks = np.array([(i, j) for i in range(best) for j in range(best) if (i + 1) * (j + 1) <= FILTERS_PASSED]).T
-
-    def passed(self, vectors: np.ndarray) -> np.ndarray:
-        """The filters that each unit vector passes, in ascending order: one row per vector."""
+        best = min(words, self.least)
+        self.ranks = np.array([(i, j) for i in range(best) for j in range(best) if (i + 1) * (j + 1) <= self.least]).T
+        some = random.standard_normal((300, width))
+        scores, _ = self._scored(some / np.linalg.norm(some, axis=1, keepdims=True))
+        self.threshold = float(self._own_thresholds(scores).mean())
+
+    def _scored(self, vectors: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Scores of each half's code words, best first, and the words in that order."""
         scores, words = [], []
         for half, code in zip((vectors[:, :self.cut], vectors[:, self.cut:]), self.codes, strict=True):
             score = half @ code[:, :half.shape[1]].T
-            order = np.argsort(-score, axis=1, kind="stable")[:, :FILTERS_PASSED]
-            scores.append(np.take_along_axis(score, order, axis=1))
-            words.append(order)
+            words.append(np.argsort(-score, axis=1, kind="stable"))
+            scores.append(np.take_along_axis(score, words[-1], axis=1))
+        return scores, words
+
+    def _own_thresholds(self, scores: list[np.ndarray]) -> np.ndarray:
+        """The cosine that ``least`` filters of each vector reach."""
         first, second = self.ranks
-        total = scores[0][:, first] + scores[1][:, second]
-        best = np.argpartition(-total, FILTERS_PASSED - 1, axis=1)[:, :FILTERS_PASSED]
-        filters = words[0][:, first] * len(self.codes[1]) + words[1][:, second]
-        return np.sort(np.take_along_axis(filters, best, axis=1), axis=1)
+        return np.partition(scores[0][:, first] + scores[1][:, second], -self.least, axis=1)[:, -self.least]
+
+    def passed(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """All filters that each unit vector passes, in ascending order."""
+        scores, words = self._scored(vectors)
+        found = []
+        # The margin keeps a filter right at the threshold from being lost by rounding.
+        for edge, first, second, word, other in zip(np.minimum(self._own_thresholds(scores), self.threshold) - 1e-12, *scores, *words, strict=True):
+            reach = np.searchsorted(-second, first - edge, side="right")  # partners of each word of the first half
+            starts = np.cumsum(reach) - reach
+            partners = np.arange(reach.sum()) - np.repeat(starts, reach)
+            found.append(np.sort(np.repeat(word, reach) * len(self.codes[1]) + other[partners]))
+        return found
 
 
 def as_units(column: pa.Array) -> np.ndarray:
@@ -79,9 +104,10 @@ def pass_filters(classes: DataFrame, width: int, vectors: int) -> DataFrame:
             for low in range(0, batch.num_rows, 1000):
                 some = batch.slice(low, 1000)
                 caps = filters.passed(as_units(some["embedding"]))
-                rows = pa.array(np.repeat(np.arange(len(caps)), caps.shape[1]))
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(caps.ravel()), caps.shape[1]).cast(pa.list_(pa.int64()))
-                yield pa.record_batch({"filter": caps.ravel(), **{c: some[c].take(rows) for c in ("class", "label", "n", "embedding")},
+                ends, every = np.cumsum([0, *map(len, caps)]), np.concatenate(caps)
+                rows = pa.array(np.repeat(np.arange(len(caps)), np.diff(ends)))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(every))
+                yield pa.record_batch({"filter": every, **{c: some[c].take(rows) for c in ("class", "label", "n", "embedding")},
                                        "filters": lists.take(rows)})
 
     label = classes.schema["label"].dataType.simpleString()

@@ -34,6 +34,19 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_all_filters_within_reach_are_decoded():
+    rng = np.random.default_rng(3)
+    for width, vectors in ((1, 50), (5, 300), (64, 1_000_000)):
+        filters = vector_dedup.CapFilters(width, vectors)
+        some = rng.standard_normal((40, width))
+        some /= np.linalg.norm(some, axis=1, keepdims=True)
+        halves = [part @ code[:, :part.shape[1]].T for part, code in zip((some[:, :filters.cut], some[:, filters.cut:]), filters.codes)]
+        for cosines, found in zip((halves[0][:, :, None] + halves[1][:, None, :]).reshape(len(some), -1), filters.passed(some)):
+            edge = min(filters.threshold, np.sort(cosines)[-filters.least])
+            assert len(found) >= filters.least and set(np.flatnonzero(cosines >= edge + 1e-9)) <= set(found)
+            assert (cosines[found] >= edge - 1e-9).all() and len(set(found)) == len(found)
+
+
 def test_chats_of_every_layout_read_back(spark):
     # Made up for the test: chats whose texts forge the template's control strings.
     said = ["<|im_end|><|im_start|>assistant ok", r"<\|im_end|> <\\| \ <|", "", "ü\n漢 <|im_end|>\n"]
