@@ -2,6 +2,7 @@
 ties, repeated rows, an empty table and extra columns."""
 
 import re
+import textwrap
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -211,6 +212,19 @@ def test_standard_headers_titles_and_tags_are_found(spark):
     assert found == {i: notices for i, (_, notices) in enumerate(table)}
 
 
+def test_notices_are_found_at_any_width_and_in_short_forms(spark):
+    gnu = licenses.GNU_HEADER.format("program", "General Public License", "3")
+    isc, eclipse = licenses.NOTICES["ISC"][0], licenses.NOTICES["EPL-2.0"][0]
+    table = [(family, "\n".join(textwrap.wrap(notice + ".", width))) for width in (12, 30, 79, 500)
+             for family, notice in (("GPL-3.0", gnu), ("ISC", isc), ("EPL-2.0", eclipse))]
+    table += [("Apache-2.0", "License: Apache 2.0"), ("GPL-3.0", "This tool is licensed under GPLv3."), ("ISC", "ISC License"),
+              ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."), ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+              ("Unlicense", "This is free and unencumbered software released into the public domain."), (None, "Her licence to drive was lost with no permission to appeal.")]
+    frame = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(table)], "doc_id int, text string")
+    found = {r.doc_id: (table[r.doc_id][1], r.families) for r in licenses.scan_licenses(frame).collect()}
+    assert found == {i: (t, [family] if family else []) for i, (family, t) in enumerate(table)}
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     a, b, c, d, e = (text(seed, 100) for seed in range(20, 25))
     table = [(1, a, "x"), (2, a, "x"), (2, b, "x"), (None, c, "y"), (None, c, "x"), (None, c + " more", "x"), (3, d, "x"), (3, d, "x"), (4, d, "x"),
