@@ -6,8 +6,8 @@ cut the two id lists into groups, and every A token is linked to every B token o
 links carry embeddings or teacher probabilities over from one vocabulary to the other; how many
 documents hold a link tells which B token usually stands for an A token.
 
-Each list's end offsets are kept in a dictionary from offset to token, so the offsets that both lists
-have are an intersection of keys, whatever lies between them.
+B's end offsets are kept in a dictionary from offset to token, in which A's offsets are looked up in
+order: the keys that both lists have, whatever lies between them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import count
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +109,7 @@ class Aligner:
         ids_a, ids_b = self.encode_a(spaced), self.b.encode(text)
         if b"".join(map(self.bytes_b.__getitem__, ids_b)) != spaced.encode():  # A can spell every text
             return 0, 0, 0, b"", nothing, nothing
-        ids = np.array(ids_a), np.array(ids_b)
+        ids = tuple(np.fromiter(some, np.int64, len(some)) for some in (ids_a, ids_b))
         highs = shared_ends(self.sizes_a[ids[0]], self.sizes_b[ids[1]])
         return len(ids_a), len(ids_b), len(highs[0]), self._written(ids, highs), *linked_pairs(ids, highs)
 
@@ -128,9 +128,11 @@ class Aligner:
 
 def shared_ends(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each list stand before each byte offset at which tokens of both end."""
-    ends_a, ends_b = (dict(zip(np.cumsum(sizes).tolist(), count(1), strict=False)) for sizes in (sizes_a, sizes_b))
-    shared = [end for end in ends_a if end in ends_b]  # in order, as the keys were added in order
-    return tuple(np.fromiter(map(ends.__getitem__, shared), np.int64, len(shared)) for ends in (ends_a, ends_b))
+    ends_a, ends_b = np.cumsum(sizes_a).tolist(), np.cumsum(sizes_b).tolist()
+    tokens_b = dict(zip(ends_b, range(1, len(ends_b) + 1), strict=True))
+    before_b = np.fromiter(map(tokens_b.get, ends_a, repeat(0)), np.int64, len(ends_a))
+    shared = np.flatnonzero(before_b)
+    return shared + 1, before_b[shared]
 
 
 def _steps(highs: np.ndarray) -> np.ndarray:
