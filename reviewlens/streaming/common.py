@@ -21,15 +21,19 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.sources.tables import write_partitioned
 
 BATCH_COLUMN = "batch"
+#: Size of the files that one micro-batch takes unless a number of files is given.
+BATCH_BYTES = 1 << 30
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """A stream of the rows of files arriving in ``folder`` (oldest modification first)."""
+    """A stream of the rows of files arriving in ``folder`` (oldest modification first).
+
+    Every batch has a fixed cost, so it takes files by size: many small ones make few batches.
+    """
     reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.load(folder)
+    limit = ("maxFilesPerTrigger", str(files_per_trigger)) if files_per_trigger else ("maxBytesPerTrigger", str(BATCH_BYTES))
+    return reader.option(*limit).load(folder)
 
 
 def batch_folder_writer(path: str, build: Callable[[DataFrame], DataFrame],
