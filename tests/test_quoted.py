@@ -144,3 +144,11 @@ def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark):
                                   "file_path string, line_no int, value string, landed_at timestamp")
     assert [r.review_id for r in Q.parse_reviews_quoted(lines, block_lines=100).collect()] == [10]
     assert rows(Q.quarantined_records(lines, block_lines=100)) == [(fp, 3, body[2], "unterminated_quote")]
+
+
+def test_the_text_of_lines_is_shuffled_once(spark):
+    # Made-up reviews.
+    lines = spark.createDataFrame([("indata/2023-01/a-reviews.csv", i, f'1,{i},2023-01-01,1,Ann,"good"', None) for i in range(1, 9)],
+                                  "file_path string, line_no int, value string, landed_at timestamp")
+    plan = Q.parse_reviews_quoted(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
