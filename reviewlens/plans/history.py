@@ -14,14 +14,14 @@ from reviewlens.session import store, work_dir
 from reviewlens.sources import tables
 
 
-def quoted_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The quoted parse with snapshot month and landing time, materialised once.
+def snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The quoted parse with snapshot month and landing time, for jobs that read it once."""
+    return Q.parse_reviews_quoted(tables.review_lines(spark, root), with_snapshot=True)
 
-    Every history job reads these rows several times (versions, files, pairs); the parse has
-    several branches of its own, so it is checkpointed to the session's checkpoint folder
-    rather than re-planned for each use, which also cuts its lineage for recovery.
-    """
-    return Q.parse_reviews_quoted(tables.review_lines(spark, root), with_snapshot=True).transform(store)
+
+def quoted_rows(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`snapshot_rows`, stored for jobs that read them several times."""
+    return store(snapshot_rows(spark, root))
 
 
 def parse_reviews_quoted(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +33,8 @@ def quarantined_quoted_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame:
-    return S.latest_reviews(quoted_rows(spark, root))
+    """The newest version of each review; the parsed rows are read once and not stored."""
+    return S.latest_reviews(snapshot_rows(spark, root))
 
 
 def upsert_latest_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +46,7 @@ def upsert_latest_reviews(spark: SparkSession, root: str) -> DataFrame:
     inserted), as the scheduled job does when a snapshot lands. The stored result equals
     merging every snapshot in month order.
     """
-    parsed = quoted_rows(spark, root)
+    parsed = snapshot_rows(spark, root)
     staged_path = work_dir(spark, "quoted_reviews")
     parsed.write.mode("overwrite").partitionBy("snapshot_month").parquet(staged_path)
     staged = spark.read.schema(parsed.schema).parquet(staged_path).select(*parsed.columns)
@@ -79,12 +80,12 @@ def comment_length_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
     lines = tables.review_lines(spark, root)
-    return S.snapshot_deltas(S.snapshot_files(lines), quoted_rows(spark, root))
+    return S.snapshot_deltas(S.snapshot_files(lines), snapshot_rows(spark, root))
 
 
 def removed_reviews(spark: SparkSession, root: str) -> DataFrame:
     lines = tables.review_lines(spark, root)
-    return S.removed_reviews(S.snapshot_files(lines), quoted_rows(spark, root))
+    return S.removed_reviews(S.snapshot_files(lines), snapshot_rows(spark, root))
 
 
 def review_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +118,7 @@ def review_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
-    return S.approx_distinct_by(quoted_rows(spark, root), "location", "reviewer_id", "est_reviewers")
+    return S.approx_distinct_by(snapshot_rows(spark, root), "location", "reviewer_id", "est_reviewers")
 
 
 def approx_distinct_listings_by_month(spark: SparkSession, root: str) -> DataFrame:
