@@ -1,7 +1,7 @@
 """Review files ingested and monitored as they land.
 
 The landing folder receives delivered line files (``file_path, line_no, value, landed_at``),
-one file per review export; the file source takes them in modification-time order. Every
+each with all lines of one or more review exports; the file source takes them in modification-time order. Every
 micro-batch holds whole files, so each file's header is found within its batch.
 """
 
