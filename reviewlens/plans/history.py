@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.text import month_folder
 from reviewlens.operators import quoted as Q
 from reviewlens.operators import reviews as R
 from reviewlens.operators import snapshots as S
@@ -37,6 +38,11 @@ def latest(spark: SparkSession, root: str) -> DataFrame:
     return S.latest_reviews(snapshot_rows(spark, root))
 
 
+def latest_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`latest` with the measures of each comment instead of its text."""
+    return S.latest_reviews(S.comment_lengths(snapshot_rows(spark, root)), ("length", "empty"))
+
+
 def upsert_latest_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The keyed review table after merging the newest snapshot month into it.
 
@@ -44,19 +50,17 @@ def upsert_latest_reviews(spark: SparkSession, root: str) -> DataFrame:
     newest month's snapshot files are then merged into it with
     :func:`reviewlens.operators.snapshots.merge_snapshot` (changed reviews updated, new ones
     inserted), as the scheduled job does when a snapshot lands. The stored result equals
-    merging every snapshot in month order.
+    merging every snapshot in month order. Each of the two steps parses its own files only.
     """
     parsed = snapshot_rows(spark, root)
-    staged_path = work_dir(spark, "quoted_reviews")
-    parsed.write.mode("overwrite").partitionBy("snapshot_month").parquet(staged_path)
-    staged = spark.read.schema(parsed.schema).parquet(staged_path).select(*parsed.columns)
-    newest = staged.agg(F.max("snapshot_month").alias("m")).first()["m"]
+    files = R.review_file_lines(tables.review_lines(spark, root))
+    newest = files.agg(F.max(month_folder(F.col("file_path"))).alias("m")).first()["m"]
     table_path = work_dir(spark, "review_table")
-    older = staged.where(F.col("snapshot_month") < newest) if newest else staged
+    older = parsed.where(F.col("snapshot_month") < newest) if newest else parsed
     S.keyed_review_table(older).write.mode("overwrite").parquet(f"{table_path}/base")
     table = spark.read.parquet(f"{table_path}/base")
     if newest is not None:
-        merged = S.merge_snapshot(table, staged.where(F.col("snapshot_month") == newest))
+        merged = S.merge_snapshot(table, parsed.where(F.col("snapshot_month") == newest))
         merged.write.mode("overwrite").parquet(f"{table_path}/merged")
         table = spark.read.parquet(f"{table_path}/merged")
     return table.select(*S.LATEST_COLUMNS)
@@ -75,7 +79,7 @@ def review_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_length_stats(spark: SparkSession, root: str) -> DataFrame:
-    return S.comment_length_stats(latest(spark, root))
+    return S.comment_length_stats(latest_lengths(spark, root))
 
 
 def snapshot_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +93,7 @@ def removed_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_changes(spark: SparkSession, root: str) -> DataFrame:
-    return S.review_changes(quoted_rows(spark, root))
+    return S.review_changes(snapshot_rows(spark, root))
 
 
 def load_snapshots(spark: SparkSession, path: str, landing: DataFrame, reviews: DataFrame) -> None:
@@ -129,7 +133,7 @@ def approx_distinct_listings_by_month(spark: SparkSession, root: str) -> DataFra
 
 
 def approx_comment_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return S.approx_comment_length_quantiles(latest(spark, root))
+    return S.approx_comment_length_quantiles(latest_lengths(spark, root))
 
 
 def top_words_normalised(spark: SparkSession, root: str) -> DataFrame:

@@ -152,3 +152,24 @@ def test_the_text_of_lines_is_shuffled_once(spark):
                                   "file_path string, line_no int, value string, landed_at timestamp")
     plan = Q.parse_reviews_quoted(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_only_records_of_several_lines_are_shuffled(spark):
+    # Made-up reviews, one of them with a line break.
+    texts = [HEADER, '1,1,2023-01-01,1,Ann,"good"', '1,2,2023-01-01,1,Bo,"two', 'lines"', "1,3,2023-01-01,1,Cy,fine"]
+    lines = spark.createDataFrame([("m/a-reviews.csv.gz", i + 1, v, None) for i, v in enumerate(texts)],
+                                  "file_path string, line_no int, value string, landed_at timestamp")
+    numbered = Q.numbered_lines(lines, 2)
+    found = Q.records(numbered, Q.record_blocks(Q.line_codes(numbered)))
+    assert rows(found.select("line_no", "text")) == [(1, HEADER), (2, texts[1]), (3, "\n".join(texts[2:4])), (5, texts[4])]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Union" in plan
+
+
+def test_jobs_without_texts_do_not_shuffle_them(spark):
+    from reviewlens.operators.snapshots import latest_reviews
+    parsed = spark.createDataFrame([], "file_path string, line_no int, location string, listing_id string, review_id long, date date, "
+                                   "reviewer_id long, reviewer_name string, comments string, snapshot_month string, landed_at timestamp")
+    for columns, shuffled in ((["review_id", "date"], False), (["review_id", "comments"], True)):
+        plan = latest_reviews(parsed.repartition(2)).select(*columns)._jdf.queryExecution().optimizedPlan().toString()
+        assert any("Aggregate" in step and "comments" in step for step in plan.splitlines()) == shuffled
