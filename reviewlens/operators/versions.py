@@ -55,17 +55,20 @@ def fit_snapshots(history: DataFrame, landing: DataFrame, reviews: DataFrame) ->
               .withColumn("start", F.explode(F.when(F.size("cuts") == 0, F.array("from_month")).otherwise(F.filter("months", kept))))
               .withColumn("to_month", F.coalesce(F.array_min(F.filter("cuts", lambda m: m > F.col("start"))), "to_month"))
               .withColumn("from_month", F.col("start")).select(*_COLUMNS))
-    shown = (reviews.where("review_id is not null").withColumnRenamed("snapshot_month", "month")
-             .join(landing.select("location", "month").distinct(), ["location", "month"])
-             .groupBy("location", "review_id", F.col("month").alias("from_month"))
-             .agg(F.max_by(F.struct(*REVIEW_VALUE), F.struct("file_path", "line_no")).alias("version"))
+    shown = (reviews.where("review_id is not null").withColumnRenamed("snapshot_month", "from_month")
+             .join(landing.select("location", F.col("month").alias("from_month")).distinct(), ["location", "from_month"])
              .join(calendar, "location")
              .withColumn("to_month", F.get("months", F.array_position("months", F.col("from_month")).cast("int")))
-             .select("location", "review_id", "from_month", "to_month", "version.*"))
+             .select(*_COLUMNS, "file_path", "line_no"))
+    # Dealt once by review, so that none of the steps below moves the texts again. A file's last row of a review counts.
+    dealt = (pieces.unionByName(shown, allowMissingColumns=True).repartition("location", "review_id")
+             .groupBy("location", "review_id", "from_month")
+             .agg(F.max_by(F.struct("to_month", *REVIEW_VALUE), F.struct("file_path", "line_no")).alias("shown"))
+             .select("location", "review_id", "from_month", "shown.*"))
     in_turn = Window.partitionBy("location", "review_id").orderBy("from_month")
     version = F.struct(*REVIEW_VALUE)
     goes_on = (F.lag("to_month").over(in_turn) == F.col("from_month")) & F.lag(version).over(in_turn).eqNullSafe(version)
-    runs = (pieces.unionByName(shown).withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    runs = (dealt.withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
             .withColumn("run", F.sum("begins").over(in_turn)).groupBy("location", "review_id", "run")
             .agg(F.min("from_month").alias("from_month"), F.max_by("to_month", "from_month").alias("to_month"),
                  F.min_by(version, "from_month").alias("version")))
