@@ -3,8 +3,8 @@
 Titles of licences and SPDX tags name their licence exactly, so they are read without the classifier.
 
 A multinomial logistic regression on word 1- and 2-grams tells licence families and an unknown
-class apart. It is trained on the notices below, each in several surroundings, and on paragraphs
-of the corpus. Its few hundred weights then run as SQL expressions inside each document's row:
+class apart. It is trained on the notices below, each in several surroundings, and on all lines
+of the corpus that it has to judge. Its few hundred weights then run as SQL expressions inside each document's row:
 documents are neither exploded nor shuffled.
 """
 
@@ -13,7 +13,8 @@ from __future__ import annotations
 import re
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +89,8 @@ SURROUNDINGS = [("", ""), ("All files here: ", "."), ("(c) the authors. ", ". Se
 SIGNS = r"(?i)licen[sc]|copyright|permission|redistribut|unencumbered"
 #: Words before and after a line's end in which a notice wrapped there is looked for: as many as the longest notice has.
 WRAPPED = max(len(re.findall(r"\w+", text)) for texts in NOTICES.values() for text in texts)
-#: Corpus lines with and without one of the signs that the unknown class is trained and calibrated on, at most of each.
-CORPUS_PARAGRAPHS = 2000
+#: How many times as much as the notices the lines of a large corpus weigh in training.
+CORPUS_WEIGHT = 20
 #: Share of a notice's 2-grams that a paragraph must hold to confirm the family.
 CONFIRMED = 0.7
 #: Share of unknown paragraphs that may pass the calibrated threshold.
@@ -115,49 +116,47 @@ def notice_pairs() -> dict[str, list[list[str]]]:
     return {family: [sorted({f"{a} {b}" for a, b in zip(split(text), split(text)[1:])}) for text in texts] for family, texts in NOTICES.items()}
 
 
-def other_lines(docs: DataFrame) -> DataFrame:
-    """Different lines of the corpus that are no part of a known notice: ``text, signed``.
+def signed_lines(docs: DataFrame, vocabulary: CountVectorizerModel) -> DataFrame:
+    """What the classifier sees of the corpus: ``features`` of all lines with a sign that are no part of a known notice.
 
-    Both kinds are drawn by their hash: those with one of the signs from all lines of all documents, the
-    others from one line of each document, the one with the smallest hash.
+    Lines with the same terms of the ``vocabulary`` look the same to it, so each such set of terms is kept once.
     """
-    hashed = lambda line: F.struct(F.xxhash64(line).alias("drawn"), line.alias("text"))
-    signed = (docs.where(F.col("text").rlike(SIGNS)).select(F.explode(F.split("text", "\n")).alias("line"))
-              .where(F.col("line").rlike(SIGNS)).select(hashed(F.col("line")).alias("line")))
-    filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    plain = docs.select(F.array_min(F.transform(filled, lambda line: hashed(line))).alias("line")).where("line is not null")
-    few = [lines.select("line.*").groupBy("drawn").agg(F.min("text").alias("text")).orderBy("drawn").limit(CORPUS_PARAGRAPHS)
-           .withColumn("signed", F.lit(sign)) for lines, sign in ((signed, True), (plain.where(~F.col("line.text").rlike(SIGNS)), False))]
+    signed = F.col("text").rlike(SIGNS)
+    lines = docs.where(signed).select(F.explode(F.split("text", "\n")).alias("text")).where(signed).distinct()
     notices = F.lit(sorted({pair for some in notice_pairs().values() for notice in some for pair in notice}))
-    own = pairs(terms(F.col("text")))
-    return few[0].unionByName(few[1]).where(2 * F.size(F.array_intersect(own, notices)) <= F.size(own)).select("text", "signed")
+    own = pairs(F.col("terms"))
+    others = lines.select(terms(F.col("text")).alias("terms")).where(2 * F.size(F.array_intersect(own, notices)) <= F.size(own))
+    return vocabulary.transform(others).select("features").distinct()
 
 
 def train(docs: DataFrame) -> tuple[list[str], dict[str, list[float]], list[float], float]:
-    """Fit the classifier: classes, weights of each term, intercepts and the calibrated threshold."""
+    """Fit the classifier: classes, weights of each term, intercepts and the calibrated threshold.
+
+    Only lines with a sign are ever scored, so the unknown class is learned from all of those, but for a
+    quarter, drawn by hash, on which the threshold is set.
+    """
     spark = docs.sparkSession
-    some = sorted(tuple(row) for row in other_lines(docs).collect())
-    # Only lines with a sign are ever scored, so the threshold is set on those.
-    held_out = [text for text, signed in some if signed][::4]
-    corpus = [text for text, _ in some if text not in set(held_out)]
-    notices = [(family, text) for family, texts in NOTICES.items() for text in texts] + [(UNKNOWN, text) for text in OTHER]
-    rows = [(family, before + text + after) for family, text in notices for before, after in SURROUNDINGS]
-    # A few thousand rows at most: one partition spares each training step a round of tiny tasks.
-    learned = store(spark.createDataFrame(rows + [(UNKNOWN, text) for text in corpus], "family string, text string")
-                    .coalesce(1).withColumn("terms", terms(F.col("text"))), "licence-training")
     classes = [UNKNOWN, *NOTICES]
-    label = F.array_position(F.lit(classes), F.col("family")).cast("double") - 1
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=4.0, vocabSize=5000).fit(learned.where(F.col("family") != UNKNOWN))
-    rows = vocabulary.transform(learned.withColumn("label", label))
-    model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60).fit(rows)
+    notices = [(family, text) for family, texts in NOTICES.items() for text in texts] + [(UNKNOWN, text) for text in OTHER]
+    rows = [(float(classes.index(family)), before + text + after) for family, text in notices for before, after in SURROUNDINGS]
+    known = spark.createDataFrame(rows, "label double, text string").coalesce(1).select("label", terms(F.col("text")).alias("terms"))
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=4.0, vocabSize=5000).fit(known.where("label > 0"))
+    corpus = store(signed_lines(docs, vocabulary).withColumn("held_out", F.pmod(F.xxhash64("features"), F.lit(4)) == 0), "licence-training")
+    learned = corpus.where("not held_out")
+    # However many lines there are, they must not drown the notices.
+    weight = min(1.0, CORPUS_WEIGHT * len(rows) / max(1, learned.count()))
+    examples = vocabulary.transform(known).select("label", "features", F.lit(1.0).alias("weight")).unionByName(
+        learned.select(F.lit(0.0).alias("label"), "features", F.lit(weight).alias("weight")))
+    model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60, weightCol="weight").fit(examples)
     matrix = model.coefficientMatrix.toArray()
     weights = {term: [float(w) for w in matrix[:, i]] for i, term in enumerate(vocabulary.vocabulary)}
     intercepts = [float(b) for b in model.interceptVector]
-    # The threshold is where the held-out unknown paragraphs end, and never under one half.
-    held = spark.createDataFrame([(text,) for text in held_out + OTHER], "text string").coalesce(1)
-    edge = held.select((1 - probabilities(terms(F.col("text")), weights, intercepts)[0]).alias("p")).agg(
+    # The threshold is where the held-out unknown lines end, and never under one half. Rounding bounds the values to sort.
+    made_up = spark.createDataFrame([(text,) for text in OTHER], "text string").coalesce(1).select(terms(F.col("text")).alias("terms"))
+    held = corpus.where("held_out").select("features").unionByName(vocabulary.transform(made_up).select("features"))
+    edge = model.transform(held).select(F.round(1 - vector_to_array("probability")[0], 6).alias("p")).agg(
         F.percentile("p", F.lit(1 - FALSE_ALARMS))).first()[0]
-    return classes, weights, intercepts, max(0.5, edge or 0.0)
+    return classes, weights, intercepts, max(0.5, edge)
 
 
 def probabilities(found: Column, weights: dict[str, list[float]], intercepts: list[float]) -> Column:

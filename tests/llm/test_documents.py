@@ -194,6 +194,24 @@ def test_licence_notices_are_confirmed(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licence_classifier_learns_from_every_line_it_may_judge(spark, monkeypatch):
+    # Made-up lines, each with another choice of words that notices have too.
+    words = "work version terms software general public under is of the source code file".split()
+    lines = ["Her license x " + " x ".join(w for i, w in enumerate(words) if n >> i & 1) for n in range(6000)]
+    table = [(i, "\n".join(lines[i::60])) for i in range(60)]
+    learned = []
+
+    class Recorded(licenses.LogisticRegression):
+        def fit(self, examples):
+            learned.append(examples.where("label = 0").count())
+            return super().fit(examples)
+
+    monkeypatch.setattr(licenses, "LogisticRegression", Recorded)
+    _, weights, _, threshold = licenses.train(spark.createDataFrame(table, "doc_id int, text string"))
+    assert "mit license" in weights and 0.5 <= threshold < 1
+    assert 4000 < learned[0] < 5000  # a quarter of the lines is kept for the threshold
+
+
 def test_standard_headers_titles_and_tags_are_found(spark):
     gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n"
            "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n#\n# More text follows here.")
