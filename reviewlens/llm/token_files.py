@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,19 +33,50 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 2
 #: Bytes of text pieces and their ids that a Python worker remembers in each of two generations.
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 80 << 20
+#: Bytes of text that are cut and encoded at once.
+BLOCK_BYTES = 4 << 20
 
-_SPACE = " \t-\r\x85\xa0  -     　"
-#: Cuts a text only where the byte-level pre-tokenizer always starts a new token: around runs of
-#: white space (the last blank belongs to the word after it) and after words of Latin letters.
-PIECES = re.compile(rf" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?=[{_SPACE}.,!?]|\Z)"
-                    rf"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+#: A piece without line breaks; such pieces are encoded many at a time, on lines of their own.
+LINE = re.compile(r" ?\S+")
+LINES_AT_ONCE = 50
+
+_OTHER, _WHITE, _ALPHANUMERIC, _MARK = range(4)
+#: The kind of each byte.
+_KINDS = bytes(_OTHER if byte >= 0x7F else _ALPHANUMERIC if chr(byte).isalnum() else _MARK if byte > 0x20
+               else _WHITE if chr(byte) in " \t\n\v\f\r" else _OTHER for byte in range(256))
+
+
+def token_starts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text where the byte-level pre-tokenizer starts a new token, whatever surrounds them.
+
+    They are the first white space after a character that surely is none, the character after a single
+    line break or tab, and ASCII marks after letters and digits. Other token starts are left out.
+    """
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    white = kinds == _WHITE
+    white = np.flatnonzero(white[1:] > white[:-1]) + 1
+    last, second, third = data[white - 1], data[white - 2], data[white - 3]
+    # White space beyond ASCII is U+0085 and U+00A0, or has three bytes that start with one of these pairs.
+    unsure = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3) & ((second == 0x80) | (second == 0x81) | (second == 0x9A)))
+    white = white[(last > 0x20) & ((last < 0x80) | ~unsure)]
+    after = white[data[white] != 0x20] + 1
+    after = after[after < len(data)]
+    first = data[after]
+    # No character that starts with one of these bytes is white space.
+    text = ((first > 0x20) & (first < 0x7F)) | ((first >= 0xC3) & (first <= 0xDF)) | (first >= 0xE4)
+    marks = np.flatnonzero(kinds[1:] == _MARK) + 1
+    last, second = data[marks - 1], data[marks - 2]
+    # Latin letters U+00C0 to U+00FF, without the signs for times and divided by.
+    latin = (second == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)
+    return np.concatenate([white, after[text], marks[(kinds[marks - 1] == _ALPHANUMERIC) | latin]])
 
 
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once.
 
-    Frequent words make up most of a corpus, so remembering their ids saves most of the work. A text
+    Frequent words make up most of a corpus, so remembering their ids saves most of the work. A block of
+    texts is cut and its distinct pieces are found as a column, so no Python object is made per word. A text
     that holds the string of a special token gets that token's id there, unless ``special`` is false.
     """
 
@@ -54,19 +86,61 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = not special
         names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()] if special else []
-        self.special = re.compile("|".join(names)) if names else None
+        self.special = "|".join(names)
+        self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.memory = PieceMemory(REMEMBERED_BYTES)
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for low in range(0, len(texts), 10_000):
-            for found in self.tokenizer.encode_batch_fast(texts[low:low + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, np.uint32).tobytes()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        # Special tokens end the text around them, which cutting at blanks would miss.
-        pieces = [[text] if self.special and self.special.search(text) else PIECES.findall(text) for text in texts]
-        known = self.memory.learn(set().union(*pieces), self._encode)
-        return [np.frombuffer(b"".join(map(known.__getitem__, text)), np.uint32) for text in pieces]
+    def _encode_texts(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for low in range(0, len(texts), 1000):
+            for found in self.tokenizer.encode_batch_fast(texts[low:low + 1000], add_special_tokens=False):
+                yield np.array(found.ids, self.kind)
+
+    def _encode(self, pieces: list[str]) -> Iterator[bytes]:
+        special = re.compile(self.special).search if self.special else lambda piece: None
+        lines = [piece for piece in pieces if LINE.fullmatch(piece) and not special(piece)]
+        found, done = {}, iter(lines)
+        for ids in self._encode_texts(["\n".join(lines[low:low + LINES_AT_ONCE]) for low in range(0, len(lines), LINES_AT_ONCE)]):
+            text, low = ids.tobytes(), 0
+            for high in [*(np.flatnonzero(ids == self.line_break) * self.kind.itemsize).tolist(), len(text)]:
+                found[next(done)] = text[low:high]
+                low = high + self.kind.itemsize
+        others = [piece for piece in pieces if piece not in found]
+        found.update(zip(others, (ids.tobytes() for ids in self._encode_texts(others)), strict=True))
+        return map(found.__getitem__, pieces)
+
+    def _cut(self, texts: pa.Array, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where pieces start in ``data``, which holds the texts that start at ``rows``."""
+        starts = np.zeros(len(data) + 1, bool)
+        starts[token_starts(data)] = True
+        if self.special:  # special tokens end the text around them, which cutting would miss
+            for row in np.flatnonzero(pc.match_substring_regex(texts, self.special).to_numpy(zero_copy_only=False)):
+                starts[rows[row]:rows[row + 1]] = False
+        starts[rows] = True
+        return np.flatnonzero(starts[:-1])
+
+    def encode(self, texts: pa.Array | list[str]) -> list[np.ndarray]:
+        """The ids of each text; a column is of large strings without nulls."""
+        texts = pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts
+        rows = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        if rows[0] == rows[-1]:
+            return [np.zeros(0, self.kind)] * len(texts)
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[rows[0]:rows[-1]]
+        rows = rows - rows[0]
+        starts = self._cut(texts, data, rows)
+        ends = pa.py_buffer(np.append(starts, len(data)))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), ends, pa.py_buffer(data)).dictionary_encode()
+        distinct, place = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+        found = list(map(self.memory.known.get, distinct))
+        unknown = [piece for piece, ids in zip(distinct, found, strict=True) if ids is None]
+        learned = self.memory.learn(unknown, self._encode)
+        found = [learned[piece] if ids is None else ids for piece, ids in zip(distinct, found, strict=True)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        # The ids of each piece are copied from where its distinct text has them.
+        counts, lows = sizes[place], (np.cumsum(sizes) - sizes)[place]
+        ends = np.append(0, np.cumsum(counts))
+        ids = np.frombuffer(b"".join(found), self.kind)[np.repeat(lows - ends[:-1], counts) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.searchsorted(starts, rows[1:-1])])
 
 
 #: One encoder per Python worker and tokenizer, so its memory of pieces serves all tasks of the worker.
@@ -140,8 +214,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                 file = _SequenceFile(create(folder, name), sequence_length,
                                      np.dtype(np.uint16 if top <= 1 << 16 else np.uint32))
             lengths = []
-            for _, texts in text_blocks(batch["text"]):
-                for ids in encoder.encode(texts.to_pylist()):
+            for _, texts in text_blocks(batch["text"], BLOCK_BYTES):
+                for ids in encoder.encode(texts):
                     file.add(np.append(ids, np.uint32(end_id)))
                     lengths.append(len(ids) + 1)
             yield pa.record_batch({

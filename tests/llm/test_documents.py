@@ -165,6 +165,29 @@ def test_token_files_hold_every_id(docs, empty):
         assert [ids.tolist() for ids in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_pieces_are_encoded_many_at_a_time(monkeypatch):
+    import os
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 100_000)
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    # Made-up texts: words met once, and any mix of white space, marks and letters of several scripts.
+    random = np.random.default_rng(5)
+    atoms = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b.,'_×éßªЖ中。…😀", *" " * 12, "\n", "it's", " the", "ÉTÉ", "x1", "<|endoftext|>"]
+    odd = ["".join(random.choice(atoms, random.integers(0, 40))) for _ in range(3000)]
+    for texts, most in ([" ".join(f"w{i}" for i in range(low, low + 500)) for low in range(0, 5000, 500)], 120), (odd, len("".join(odd))):
+        given.clear()
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(given) <= most
+    assert encoder.encode(["", ""])[1].tolist() == [] and encoder.encode([]) == []
+
+
 def test_many_files_are_read_by_many_tasks(spark):
     from pyspark.sql import functions as F
 
