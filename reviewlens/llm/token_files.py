@@ -135,12 +135,14 @@ class PieceEncoder:
         unknown = [piece for piece, ids in zip(distinct, found, strict=True) if ids is None]
         learned = self.memory.learn(unknown, self._encode)
         found = [learned[piece] if ids is None else ids for piece, ids in zip(distinct, found, strict=True)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        sizes = np.fromiter(map(len, found), np.int32, len(found)) // self.kind.itemsize
         # The ids of each piece are copied from where its distinct text has them.
-        counts, lows = sizes[place], (np.cumsum(sizes) - sizes)[place]
-        ends = np.append(0, np.cumsum(counts))
-        ids = np.frombuffer(b"".join(found), self.kind)[np.repeat(lows - ends[:-1], counts) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.searchsorted(starts, rows[1:-1])])
+        counts, lows = sizes[place], (np.cumsum(sizes, dtype=np.int32) - sizes)[place]
+        ends = np.cumsum(counts, dtype=np.int32)
+        source = np.repeat(lows - ends + counts, counts)
+        source += np.arange(len(source), dtype=np.int32)
+        ids = np.frombuffer(b"".join(found), self.kind)[source]
+        return np.split(ids, np.append(np.int32(0), ends)[np.searchsorted(starts, rows[1:-1])])
 
 
 #: One encoder per Python worker and tokenizer, so its memory of pieces serves all tasks of the worker.
